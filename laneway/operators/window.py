@@ -65,3 +65,21 @@ def row_index(df: DataFrame, index_col: str = "row_index", order_cols: Sequence[
     return (tagged.join(F.broadcast(offsets), ["__file", "__block"])
             .withColumn(index_col, F.col("__offset") + F.col("__mid") - F.col("__first"))
             .drop("__file", "__block", "__mid", "__first", "__n", "__offset"))
+
+
+def global_position(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
+    """1-based position of every row in a total order, without funnelling the table into one task.
+
+    The sort range-partitions the rows; within a sorted partition ``monotonically_increasing_id`` is
+    consecutive, so a row's position is its partition's offset (a running sum over the small table of
+    partition sizes, one row per partition) plus its rank inside the partition.
+    """
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid"))
+    sizes = ordered.groupBy("__part").agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    # offsets has one row per partition of the sort, a count bounded by the shuffle width.
+    return (ordered.join(F.broadcast(offsets), "__part")
+            .withColumn(position_col, F.col("__offset") + F.col("__mid") - F.col("__first") + 1)
+            .drop("__part", "__mid", "__first", "__n", "__offset"))
