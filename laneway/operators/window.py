@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -55,9 +56,14 @@ def row_index(df: DataFrame, index_col: str = "row_index", order_cols: Sequence[
     """
     if order_cols:
         return df.withColumn(index_col, F.row_number().over(Window.orderBy(*order_cols)) - 1)
-    tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
-                       F.col("_metadata.file_block_start").alias("__block"),
-                       F.monotonically_increasing_id().alias("__mid"))
+    try:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
+                           F.col("_metadata.file_block_start").alias("__block"),
+                           F.monotonically_increasing_id().alias("__mid"))
+    except AnalysisException:
+        # Not read from files: partition order is the row order.
+        tagged = df.select("*", F.lit("").alias("__file"), F.spark_partition_id().cast("long").alias("__block"),
+                           F.monotonically_increasing_id().alias("__mid"))
     blocks = tagged.groupBy("__file", "__block").agg(F.min("__mid").alias("__first"),
                                                       F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
