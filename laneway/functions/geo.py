@@ -32,3 +32,9 @@ def parse_points(text) -> Column:
     return F.transform(F.split(_c(text), ";"), lambda p: F.struct(
         F.split(p, ",").getItem(0).try_cast("double").alias("lng"),
         F.split(p, ",").getItem(1).try_cast("double").alias("lat")))
+
+
+def great_circle_distance(lng1, lat1, lng2, lat2, digits: int | None = 4) -> Column:
+    """Haversine metres on the 6,378,137 m sphere, rounded to ``digits`` places (None: unrounded)."""
+    d = haversine_m(lng1, lat1, lng2, lat2)
+    return F.round(d, digits) if digits is not None else d

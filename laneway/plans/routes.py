@@ -246,3 +246,9 @@ FROM ({ROUTE_ENDPOINT_COORDINATES_SQL})
 ROUTES_WITH_PLACEHOLDER_NAMES_SQL = """
 SELECT * FROM route_freq WHERE regexp_matches(en_raw_name, '[0-9]') OR regexp_matches(ex_raw_name, '[0-9]')
 """
+
+
+def enrich_endpoints(df: DataFrame, dim: DataFrame) -> DataFrame:
+    """Look up both ends of each route in an alias dimension by (raw name, province); routes missing
+    either end are dropped."""
+    return resolve_endpoints(df, dim)

@@ -3,16 +3,13 @@ and vehicle kind classification and clustering from axles, weight and length (de
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorIndexer
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneway import tables
+from laneway.ml import models
 from laneway.ml.features import WoeEncoder, fit_woe_maps, sparse_dimension_stats, split_by_key
 from laneway.ml.regression import coefficient_table, fit_least_squares, linear_prediction, regression_metrics
 from laneway.session import scratch_dir
@@ -63,18 +60,16 @@ def feature_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_vehicle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels indexed by frequency (ties by text), with counts and the label each index maps back to."""
     rows = dense_rows(spark, data_dir)
-    model = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc",
-                          handleInvalid="skip").fit(rows)
+    model, _ = models.index_labels(rows, "label")
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    indexed = model.transform(counts)
-    restored = IndexToString(inputCol="label_index", outputCol="restored", labels=model.labels).transform(indexed)
+    restored = models.restore_labels(model.transform(counts), "label_index", model.labels)
     return restored.select("label", "label_index", "n", "restored")
 
 
 def index_categorical_axle_features(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
     """Per dimension and distinct value: whether the dimension is categorical and the value's category."""
     rows = dense_rows(spark, data_dir)
-    model = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories).fit(rows)
+    model, _ = models.index_categorical_features(rows, "features", max_categories)
     cats = [(int(d), float(v), float(i)) for d, m in model.categoryMaps.items() for v, i in m.items()]
     cat_df = spark.createDataFrame(cats, "dimension int, value double, category double")
     categorical = spark.createDataFrame([(int(d),) for d in model.categoryMaps] or [(-1,)], "dimension int") \
@@ -88,8 +83,7 @@ def index_categorical_axle_features(spark: SparkSession, data_dir: str, max_cate
 
 def scaled_axle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dense_rows(spark, data_dir)
-    model = StandardScaler(inputCol="features", outputCol="scaled_vec", withMean=False, withStd=True).fit(rows)
-    return model.transform(rows)
+    return models.scale_features(rows, "features", with_mean=False)[1]
 
 
 def scale_axle_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +142,7 @@ def fee_elastic_net(spark: SparkSession, data_dir: str, reg: float = 0.3, l1_rat
     """Elastic-net regression of fee: coefficients, objective history and residuals in one long table
     (section, item, value)."""
     rows, width = _fee_vectors(spark, data_dir)
-    model = LinearRegression(regParam=reg, elasticNetParam=l1_ratio, maxIter=max_iter).fit(rows)
+    model = models.fit_elastic_net(rows, reg, l1_ratio, max_iter)
     coef = [("coefficient", "intercept", float(model.intercept))] + \
         [("coefficient", str(i), float(x)) for i, x in enumerate(model.coefficients.toArray())]
     hist = [("objective", str(i), float(x)) for i, x in enumerate(model.summary.objectiveHistory)]
@@ -163,7 +157,7 @@ def fee_glm(spark: SparkSession, data_dir: str, reg: float = 0.3, max_iter: int
     """Gaussian identity-link GLM of fee: per term coefficient, standard error, t and p value, with the
     model's dispersion, deviances, residual degrees of freedom and AIC on every row."""
     rows, width = _fee_vectors(spark, data_dir)
-    model = GeneralizedLinearRegression(family="gaussian", link="identity", regParam=reg, maxIter=max_iter).fit(rows)
+    model = models.fit_glm(rows, "gaussian", "identity", reg, max_iter)
     s = model.summary
     terms = [str(i) for i in range(width)] + ["intercept"]
     coefs = list(model.coefficients.toArray()) + [model.intercept]
@@ -189,20 +183,15 @@ def vclass_logistic(spark: SparkSession, data_dir: str, seed: int = 11) -> DataF
     vec = split_by_key(rows.select(*KEY, "label", to_feature_vector(width).alias("features")), KEY, 0.6, seed)
     classes = (F.col("label") >= 0) & (F.col("label") <= 9) & (F.col("label") == F.floor("label"))
     train = vec.where((F.col("part") == "train") & classes)
-    model = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, maxIter=200).fit(train)
+    model = models.fit_multinomial_logistic(train)
     test = model.transform(vec.where(F.col("part") == "test"))
     return test.select(*KEY, "label", "prediction",
                        F.array_max(vector_to_array("probability")).alias("probability"))
 
 
 def vehicle_pipeline(max_categories: int = 4, seed: int = 7) -> Pipeline:
-    """Label indexer, feature indexer, decision tree and label restore."""
-    return Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc",
-                      handleInvalid="skip"),
-        VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories),
-        DecisionTreeClassifier(labelCol="label_index", featuresCol="indexed", seed=seed),
-    ])
+    """Label indexer, feature indexer and decision tree (labels are restored after prediction)."""
+    return models.tree_pipeline(max_categories, seed)
 
 
 def vehicle_tree_predictions(spark: SparkSession, data_dir: str, seed: int = 5, train_weight: float = 0.7,
@@ -213,9 +202,8 @@ def vehicle_tree_predictions(spark: SparkSession, data_dir: str, seed: int = 5,
     tree = vehicle_pipeline().getStages()[2].fit(indexed.where(F.col("part") == "train"))
     path = description_path or scratch_dir(spark, "vehicle-tree")
     spark.createDataFrame([(tree.toDebugString,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-    restore = IndexToString(inputCol="prediction", outputCol="predicted_label",
-                            labels=indexers.stages[0].labels)
-    return restore.transform(tree.transform(indexed.where(F.col("part") == "test")))
+    return models.restore_labels(tree.transform(indexed.where(F.col("part") == "test")), "prediction",
+                                 indexers.stages[0].labels, "predicted_label")
 
 
 def vehicle_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,17 +213,13 @@ def vehicle_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and test error of the vehicle tree on its held-out rows."""
-    p = vehicle_tree_classifier(spark, data_dir)
-    acc = F.avg((F.col("label") == F.col("predicted_label")).cast("double"))
-    return p.agg(F.count(F.lit(1)).alias("n"), acc.alias("accuracy")).select(
-        "n", "accuracy", (1 - F.col("accuracy")).alias("test_error"))
+    return models.classification_metrics(vehicle_tree_classifier(spark, data_dir), "label", "predicted_label")
 
 
 def axle_kmeans(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20) -> DataFrame:
     """Two clusters of scaled (axles, weight, length), centres fitted on a seeded 80% and every row assigned."""
     rows = split_by_key(scaled_axle_rows(spark, data_dir), KEY, 0.8, seed)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="scaled_vec", predictionCol="cluster") \
-        .fit(rows.where(F.col("part") == "train"))
+    model = models.fit_kmeans(rows.where(F.col("part") == "train"), k, seed, max_iter, features="scaled_vec")
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
     assigned = model.transform(rows).select(*KEY, F.col("cluster").cast("int"))
@@ -247,13 +231,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, path: str | None = N
     rows = dense_rows(spark, data_dir)
     model = vehicle_pipeline().fit(rows)
     target = path or scratch_dir(spark, "vehicle-model")
-    model.write().overwrite().save(target)
-    loaded = PipelineModel.load(target)
     labels = model.stages[0].labels
-
-    def labelled(m, name):
-        scored = m.transform(rows)
-        return IndexToString(inputCol="prediction", outputCol=name, labels=labels).transform(scored) \
-            .select(*KEY, "label", name)
-
-    return labelled(model, "predicted_before").join(labelled(loaded, "predicted_after").drop("label"), KEY)
+    before = models.restore_labels(model.transform(rows), "prediction", labels, "predicted_before")
+    after = models.restore_labels(models.score_with_saved_model(model, target, rows), "prediction", labels,
+                                  "predicted_after")
+    return before.select(*KEY, "label", "predicted_before").join(after.select(*KEY, "predicted_after"), KEY)

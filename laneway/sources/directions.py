@@ -54,3 +54,22 @@ def latest_successful(responses: DataFrame, key: str = "trip_id", time_col: str
     cols = [c for c in ok.columns if c != key]
     latest = ok.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(time_col)).alias("__l"))
     return latest.select(key, "__l.*")
+
+
+def fetch_directions(trips: DataFrame, fetch, origin: str = "origin", destination: str = "destination") -> DataFrame:
+    """Fetch a direction response for each (origin, destination) with a user-supplied ``fetch(origin,
+    destination) -> xml`` and keep it in a ``response_xml`` column (never a shared local file).
+
+    The calls run inside tasks over pandas batches, so they spread over the cluster with the rows.
+    """
+    import pandas as pd
+
+    schema = trips.schema.simpleString()[len("struct<"):-1] + ",response_xml:string"
+
+    def run(batches):
+        for b in batches:
+            b = b.copy()
+            b["response_xml"] = [fetch(o, d) for o, d in zip(b[origin], b[destination])]
+            yield b
+
+    return trips.mapInPandas(run, f"struct<{schema}>")

@@ -60,3 +60,13 @@ def split_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK",
                           *[F.col("tokens").getItem(i).alias(name) for i, name in enumerate(names)])
     rejected = sized.where(F.col("n_tokens") != n_fields)
     return ReportSplit(records, rejected, names, header, ruler)
+
+
+def ingest_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK", table: str | None = None) -> ReportSplit:
+    """Split a report into records and rejected lines; with ``table``, append the records (string
+    columns named by the header) to that warehouse table."""
+    split = split_report(lines, n_fields, charset)
+    if table:
+        from laneway.sinks.warehouse import append_table
+        append_table(split.records.select(*split.columns), table)
+    return split
