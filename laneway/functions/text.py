@@ -10,14 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_keep_leading(c, pattern: str, trailing: str) -> Column:
-    """Split like Java's ``String.split``: trailing empty pieces are removed, leading ones kept.
+def split_keep_leading(c, pattern: str) -> Column:
+    """Split like Java's ``String.split`` for space separators: trailing empty pieces are removed,
+    leading ones kept. An empty string gives one empty piece; a string of spaces gives no pieces.
 
-    ``pattern`` is the separator regex and ``trailing`` a regex matching a run of separators at the end.
-    An empty string gives one empty piece; a string made only of separators gives no pieces.
+    Trailing spaces are cut with ``rtrim`` (linear) before splitting on ``pattern``.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{trailing})$", "")
+    stripped = F.rtrim(c)
     return (F.when(c.isNull(), F.lit(None))
             .when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -26,12 +26,12 @@ def split_keep_leading(c, pattern: str, trailing: str) -> Column:
 
 def space_tokens(c) -> Column:
     """Pieces of a value split on single spaces, trailing empty pieces removed (inner and leading kept)."""
-    return split_keep_leading(c, " ", " +")
+    return split_keep_leading(c, " ")
 
 
 def field_tokens(c) -> Column:
     """Pieces of a padded record split on runs of spaces, trailing empty pieces removed."""
-    return split_keep_leading(c, " +", " +")
+    return split_keep_leading(c, " +")
 
 
 def user_ids(c) -> Column:

@@ -37,3 +37,16 @@ def materialize(df: DataFrame, checkpoint: bool = False,
         ensure_checkpoint_dir(spark, f"{shared_root(spark)}/laneway-checkpoints")
         return df.checkpoint(eager=True)
     return df.persist(level)
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the session's parallelism when the input arrives in fewer partitions.
+
+    Parsing-heavy jobs (decoding, tokenising, JSON and XML parsing) are CPU-bound; a large file that
+    is a single split would otherwise be parsed by one task. Inputs already split wider than the
+    cluster's parallelism are returned unchanged, so at scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

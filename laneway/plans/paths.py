@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from laneway import tables
 from laneway.functions.geo import haversine_m
+from laneway.operators.layout import spread_for_cpu
 from laneway.plans import routes
 from laneway.session import unique_name
 from laneway.sinks import warehouse
@@ -21,7 +22,7 @@ METRES_PER_DEGREE_LNG_EQUATOR = 111_320.0  # length of one degree of longitude a
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load(spark, data_dir, "direction_responses")
+    return spread_for_cpu(tables.load(spark, data_dir, "direction_responses"))
 
 
 def explode_paths(ok: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.functions.collections import add_maps
 from laneway.operators import aggregate
+from laneway.operators.layout import spread_for_cpu
 from laneway.session import scratch_dir, unique_name
 from laneway.sinks import files as file_sinks
 from laneway.sinks import warehouse
@@ -22,7 +23,7 @@ UNKNOWN_TIME = "2000-01-01-00.00.00.000000"  # written by the toll system when t
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load(spark, data_dir, "toll_report_lines")
+    return spread_for_cpu(tables.load(spark, data_dir, "toll_report_lines"))
 
 
 def report_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.functions.text import count_char, space_tokens, user_ids
 from laneway.operators import aggregate, window
+from laneway.operators.layout import spread_for_cpu
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 
 
 def visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load(spark, data_dir, "visit_messages")
+    return spread_for_cpu(tables.load(spark, data_dir, "visit_messages"))
 
 
 def day_user_ids(visits: DataFrame, keep_message_key: bool = False) -> DataFrame:

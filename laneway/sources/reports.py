@@ -28,6 +28,23 @@ def tokenize_lines(decoded: DataFrame, text_col: str = "text") -> DataFrame:
     return decoded.withColumn("tokens", field_tokens(text_col))
 
 
+def _first_two(lines: DataFrame, candidates: DataFrame, order_cols: tuple[str, ...]) -> list:
+    """The first two candidate lines in (file, line) order.
+
+    They normally sit at the top of the first file, so that file alone is searched first: finding its
+    name reads one column, and the equality filter on it reaches the Parquet scan. Only when the first
+    file holds fewer than two candidates is every line searched.
+    """
+    file_col = order_cols[0]
+    first_file = lines.agg(F.min(file_col)).first()[0]
+    if first_file is not None:
+        found = (candidates.where(F.col(file_col) == first_file).orderBy(*order_cols)
+                 .select("text", "tokens").limit(2).collect())
+        if len(found) == 2:
+            return found
+    return candidates.orderBy(*order_cols).select("text", "tokens").limit(2).collect()
+
+
 @dataclass
 class ReportSplit:
     """The outcome of loading a report: the records, the rejected lines and the column names."""
@@ -50,7 +67,7 @@ def split_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK",
     tok = tokenize_lines(decode_lines(lines, charset))
     sized = tok.withColumn("n_tokens", F.size("tokens"))
     candidates = sized.where(F.col("n_tokens") == n_fields)
-    first_two = candidates.orderBy(*order_cols).select("text", "tokens").limit(2).collect()
+    first_two = _first_two(lines, candidates, order_cols)
     if len(first_two) < 2:
         raise ValueError("no header and ruler lines found")
     header, ruler = first_two[0]["text"], first_two[1]["text"]
