@@ -7,6 +7,7 @@ from oracle import assert_same, duck, rows_of_spark
 ORACLES = {
     "rejected_change_records": changes.REJECTED_CHANGE_RECORDS_SQL,
     "change_field_profile": changes.CHANGE_FIELD_PROFILE_SQL,
+    "current_account_state": changes.CURRENT_ACCOUNT_STATE_SQL,
 }
 
 
