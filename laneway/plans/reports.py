@@ -126,6 +126,13 @@ def type_count_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("exit_station", F.explode("type_counts").alias("vehicle_type", "passages"))
 
 
+def station_hourly_exit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages per exit station and hour of day (0-23) over all report days, for staffing by hour."""
+    p = typed_toll_passages(spark, data_dir).where(F.col("exit_time").isNotNull())
+    return (p.groupBy("exit_station", F.hour("exit_time").alias("exit_hour"))
+            .agg(F.count(F.lit(1)).alias("passages"), F.countDistinct(F.to_date("exit_time")).alias("days")))
+
+
 def approx_weight_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of weight per vehicle class (rank error about n/accuracy)."""
     p = typed_toll_passages(spark, data_dir).where(

@@ -114,6 +114,28 @@ def visit_day_frame_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", F.col("frame_max"), F.col("frame_min"))
 
 
+def late_visit_messages(spark: SparkSession, data_dir: str, block: int = 100_000) -> DataFrame:
+    """Messages produced earlier (by msg_ts) than some message at a lower offset of the same partition.
+
+    The running maximum of msg_ts along offsets is computed in blocks of ``block`` offsets: the maximum
+    of each block, a prefix maximum over the (few) block rows of a partition, and a window within each
+    block. No topic partition is ever gathered into one task. Copies of a message count once.
+    """
+    msgs = visit_log(spark, data_dir).select(*MESSAGE_KEY, "msg_ts").dropDuplicates(MESSAGE_KEY) \
+        .withColumn("__blk", F.floor(F.col("msg_offset") / block))
+    part = ["topic", "kafka_partition"]
+    blocks = msgs.groupBy(*part, "__blk").agg(F.max("msg_ts").alias("__bmax"))
+    before_blocks = Window.partitionBy(*part).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior_blocks = blocks.withColumn("__pmax", F.max("__bmax").over(before_blocks)).drop("__bmax")
+    within = Window.partitionBy(*part, "__blk").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.col("__pmax"), F.max("msg_ts").over(within))
+    out = msgs.join(prior_blocks, [*part, "__blk"], "left").withColumn("prior_max_ts", prior)
+    return (out.where(F.col("msg_ts") < F.col("prior_max_ts"))
+            .select(*MESSAGE_KEY, "msg_ts", "prior_max_ts",
+                    (F.timestamp_diff("MICROSECOND", F.col("msg_ts"), F.col("prior_max_ts")) / F.lit(1e6))
+                    .alias("lateness_s")))
+
+
 # Reference SQL (DuckDB dialect over the tables as views) stating what the visit jobs return.
 
 _IDS_SQL = """
@@ -181,3 +203,13 @@ SELECT day,
 FROM (SELECT DISTINCT CAST(msg_ts AS DATE) AS day FROM visit_messages)
 WINDOW w AS (ORDER BY day DESC ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 """
+
+LATE_VISIT_MESSAGES_SQL = """
+SELECT topic, kafka_partition, msg_offset, msg_ts, prior_max_ts,
+       (epoch_us(prior_max_ts) - epoch_us(msg_ts)) / 1e6 AS lateness_s
+FROM (SELECT *, MAX(msg_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts
+      FROM (SELECT DISTINCT ON (topic, kafka_partition, msg_offset) topic, kafka_partition, msg_offset, msg_ts
+            FROM visit_messages))
+WHERE msg_ts < prior_max_ts
+"""

@@ -96,3 +96,9 @@ def test_report_jobs_on_data(spark, sf_small):
     assert reports.format_passage_times(spark, sf_small).where("exit_time_text is null").count() >= 0
     assert reports.trip_duration_by_station_pair(spark, sf_small).where("mean_duration_s < 0").count() == 0
     assert reports.station_daily_passages(spark, sf_small).count() > 0
+
+
+def test_hourly_profile_adds_up_to_daily(spark, sf_small):
+    hourly = reports.station_hourly_exit_profile(spark, sf_small).groupBy("exit_station").agg(F.sum("passages").alias("n"))
+    daily = reports.station_daily_passages(spark, sf_small).groupBy("exit_station").agg(F.sum("passages").alias("n"))
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, daily.collect()))

@@ -37,3 +37,10 @@ def test_approx_daily_users_within_bound(spark, sf_mid):
             assert approx[day] == n
         else:
             assert abs(approx[day] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("block", [7, 100_000])
+def test_late_messages_match_sql_for_any_block(spark, request, which, block):
+    data_dir = request.getfixturevalue(which)
+    assert_same(visits.late_visit_messages(spark, data_dir, block), duck(data_dir), visits.LATE_VISIT_MESSAGES_SQL)
