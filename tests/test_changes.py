@@ -22,9 +22,12 @@ def test_reasons_in_order(spark):
     # Made-up change envelopes, one per failing check.
     rows = [(None,), ('{"table":"OPS.T"',), ('[1]',), ('{"table":"OPS;T","op_type":"I","after":{}}',),
             ('{"table":"OPS.T","op_type":"i","after":{}}',), ('{"table":"OPS.T","op_type":"D","after":{"A":1}}',),
-            ('{"table":"OPS.T","op_type":"U","after":{"A":1.5,"B":null,"C":"x"}}',)]
-    got = [r.reason for r in parse_envelopes(spark.createDataFrame(rows, "value string")).collect()]
-    assert got == ["unparsable", "unparsable", "unparsable", "bad_table", "bad_op", "missing_image", None]
+            ('{"table":"OPS.T","op_type":"U","after":"{\\"A\\":1}"}',),
+            ('{"table":"OPS.T","op_type":"U","after":{"A":183.0,"B":null,"C":"x","D":{"E":[1]}}}',)]
+    parsed = parse_envelopes(spark.createDataFrame(rows, "value string")).collect()
+    got = [r.reason for r in parsed]
+    assert got == ["unparsable", "unparsable", "unparsable", "bad_table", "bad_op", "missing_image", "missing_image", None]
+    assert parsed[-1].image == {"A": "183.0", "B": None, "C": "x", "D": '{"E":[1]}'}
 
 
 def test_current_state_upsert_is_idempotent(spark, sf_mid):
