@@ -45,9 +45,15 @@ def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rej.select("file_name", "line_no", F.col("text").alias("line_text"), F.col("n_tokens").cast("int"))
 
 
+_TIME_REGEX = r"^(\d{4}-\d{2}-\d{2})-(\d{2})\.(\d{2})\.(\d{2})\.(\d{6})$"
+
+
 def _parse_time(c):
-    ts = F.try_to_timestamp(F.col(c), F.lit(TIME_PATTERN)).cast("timestamp_ntz")
-    return ts
+    """``yyyy-MM-dd-HH.mm.ss.SSSSSS`` text to a timestamp without time zone (null when it does not
+    parse). Parsing never goes through the session time zone, so wall-clock times in a daylight-saving
+    gap stay as written."""
+    iso = F.regexp_replace(F.col(c), _TIME_REGEX, "$1 $2:$3:$4.$5")
+    return F.when(F.col(c).rlike(_TIME_REGEX), iso.try_cast("timestamp_ntz"))
 
 
 def typed_passages(records: DataFrame) -> DataFrame:

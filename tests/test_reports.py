@@ -54,6 +54,16 @@ def test_typed_passages(report_df):
     assert p[0].weight_kg == 12604 and p[0].axles == 5 and p[0].vehicle_class == 11
 
 
+def test_times_parse_without_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10-02.30.00.000001",), ("2024-02-30-01.00.00.000000",), ("2024-03-10-02.30.00",)], "t string")
+        got = [r[0] for r in df.select(reports._parse_time("t")).collect()]
+        assert got[0].isoformat() == "2024-03-10T02:30:00.000001" and got[1] is None and got[2] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_undecodable_bytes_become_replacement_chars(spark, report_df):
     from laneway.sources.reports import decode_lines
     last = decode_lines(report_df).where("line_no = 13").first().text
