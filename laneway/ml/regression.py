@@ -13,27 +13,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_least_squares(df: DataFrame, width: int, label: str = "label", indices: str = "indices",
+def fit_least_squares(df: DataFrame, width: int | None = None, label: str = "label", indices: str = "indices",
                       values: str = "values") -> tuple[float, np.ndarray]:
-    """Unpenalised least squares with an intercept over sparse rows; returns (intercept, weights)."""
-    entries = F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v"))
-    rows = df.select(F.col(label).cast("double").alias("y"), entries.alias("e"))
-    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
-    n = totals.n
-    if n == 0:
-        raise ValueError("no rows to fit")
+    """Unpenalised least squares with an intercept over sparse rows; returns (intercept, weights).
+
+    One aggregation computes the Gram matrix of the augmented row [x, 1, y] (the constant at index -1,
+    the label at -2): it holds X'X, the column sums, X'y, n and the label sum. ``width`` defaults to
+    the largest index seen plus one.
+    """
+    aug = F.concat(
+        F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")),
+        F.array(F.struct(F.lit(-1).alias("i"), F.lit(1.0).alias("v")),
+                F.struct(F.lit(-2).alias("i"), F.col(label).cast("double").alias("v"))))
+    rows = df.select(aug.alias("e"))
     pairs = rows.select(F.explode(F.flatten(F.transform("e", lambda a: F.transform(
-        F.col("e"), lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (a["v"] * b["v"]).alias("p")))))).alias("q"))
+        F.filter(F.col("e"), lambda b: b["i"] >= a["i"]),
+        lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (a["v"] * b["v"]).alias("p")))))).alias("q"))
     gram = pairs.groupBy("q.i", "q.j").agg(F.sum("q.p").alias("s")).collect()
-    singles = rows.select("y", F.explode("e").alias("a")).groupBy("a.i").agg(
-        F.sum("a.v").alias("sx"), F.sum(F.col("a.v") * F.col("y")).alias("sxy")).collect()
-    xtx = np.zeros((width, width))
-    for r in gram:
-        xtx[r.i, r.j] = r.s
-    sx, sxy = np.zeros(width), np.zeros(width)
-    for r in singles:
-        sx[r.i], sxy[r.i] = r.sx, r.sxy
-    mean_x, mean_y = sx / n, totals.sy / n
+    entries = {(r.i, r.j): r.s for r in gram}
+    n = entries.get((-1, -1), 0.0)
+    if n == 0:
+        raise ValueError("no rows to fit")
+    if width is None:
+        width = max([i for i, _ in entries if i >= 0] + [j for _, j in entries if j >= 0] + [-1]) + 1
+    xtx, sx, sxy = np.zeros((width, width)), np.zeros(width), np.zeros(width)
+    sy = 0.0
+    for (i, j), v in entries.items():
+        lo, hi = min(i, j), max(i, j)
+        if lo >= 0:
+            xtx[lo, hi] = xtx[hi, lo] = v
+        elif lo == -1 and hi >= 0:
+            sx[hi] = v
+        elif lo == -2 and hi >= 0:
+            sxy[hi] = v
+        elif (lo, hi) == (-2, -1):
+            sy = v
+    mean_x, mean_y = sx / n, sy / n
     centred = xtx - n * np.outer(mean_x, mean_x)
     rhs = sxy - n * mean_x * mean_y
     w = np.linalg.pinv(centred, rcond=1e-10, hermitian=True) @ rhs

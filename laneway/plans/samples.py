@@ -120,15 +120,14 @@ def _fee_rows(spark, data_dir):
 
 def fee_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised least-squares coefficients (least-norm when not unique) of fee on its features."""
-    rows, width = _fee_rows(spark, data_dir)
-    b, w = fit_least_squares(rows, width)
+    b, w = fit_least_squares(sparse_rows(spark, data_dir, "fee"))
     return coefficient_table(spark, b, w)
 
 
 def fee_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R squared of the least-squares fee fit on its own rows."""
-    rows, width = _fee_rows(spark, data_dir)
-    b, w = fit_least_squares(rows, width)
+    rows = sparse_rows(spark, data_dir, "fee")
+    b, w = fit_least_squares(rows)
     return regression_metrics(rows.withColumn("prediction", linear_prediction(b, w)), "label", "prediction")
 
 
