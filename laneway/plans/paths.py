@@ -83,7 +83,8 @@ def tokenize_step_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = paths.select("trip_id", "requested_at", F.col("path_index").cast("int"),
                          F.posexplode("__path.steps.step").alias("step_index", "__step")) \
         .select("trip_id", "requested_at", "path_index", F.col("step_index").cast("int"),
-                F.coalesce(F.col("__step.instruction"), F.lit("")).alias("instruction"))
+                F.col("__step.instruction").alias("instruction")) \
+        .where(F.col("instruction").isNotNull())
     ws = Tokenizer(inputCol="instruction", outputCol="ws_tokens")
     word = RegexTokenizer(inputCol="instruction", outputCol="word_tokens", pattern="\\W", gaps=True)
     return word.transform(ws.transform(steps)).drop("instruction")

@@ -20,10 +20,23 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of the data directory as a file stream (stand-in for a topic when no broker is at hand)."""
-    reader = (spark.readStream.schema(DECLARED[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read one table of the data directory as a file stream (stand-in for a topic when no broker is at hand).
+
+    A table stored as a folder of files is streamed from that folder; a table stored as one file is
+    picked out of the data directory by name.
+    """
+    reader = spark.readStream.schema(DECLARED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -120,3 +120,12 @@ def test_change_routing_restart_equals_batch(spark, sf_mid):
     assert {"ACCOUNT_ID", "hive_updated", "hive_deleted", "LOYALTY_TIER"} <= set(acct.columns)
     with pytest.raises(ValueError):
         change_streams.table_folder(root, "../x")
+
+
+def test_table_stream_reads_a_table_folder(spark, sf_mid, visit_table):
+    from laneway import tables
+    base = tempfile.mkdtemp(prefix="tables-")
+    visit_table.repartition(3).write.parquet(os.path.join(base, "visit_messages.parquet"))
+    got = streams.running_word_count(spark, base)
+    want = visits.visit_word_count(spark, sf_mid)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
