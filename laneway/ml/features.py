@@ -97,3 +97,15 @@ class WoeEncoder(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable
             lookup = F.create_map(*[x for k, v in sorted(dict(m).items()) for x in (F.lit(str(k)), F.lit(float(v)))])
             cols[o] = F.try_element_at(lookup, F.col(i).cast("string")) if m else F.lit(None).cast("double")
         return dataset.withColumns(cols)
+
+
+def woe_encode(df: DataFrame, inputs: Sequence[str], outputs: Sequence[str],
+               maps: Sequence[Mapping[str, float]]) -> DataFrame:
+    """Replace categories with weight-of-evidence values, one supplied map per input column."""
+    return WoeEncoder(inputCols=list(inputs), outputCols=list(outputs), maps=[dict(m) for m in maps]).transform(df)
+
+
+def split_train_test(df: DataFrame, keys: Sequence[str], weights: tuple[float, float] = (0.7, 0.3),
+                     seed: int = 42, part_col: str = "part") -> DataFrame:
+    """Repeatable random split by the given weights (train first), keyed on ``keys``."""
+    return split_by_key(df, keys, weights[0] / (weights[0] + weights[1]), seed, part_col)

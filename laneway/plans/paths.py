@@ -3,23 +3,18 @@ service areas near routes and the route line table."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import RegexTokenizer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneway import tables
-from laneway.functions.geo import haversine_m
+from laneway.ml import models
 from laneway.operators.layout import spread_for_cpu
+from laneway.operators.routes import extract_polylines, places_near_routes, route_overlap, segment_profile
 from laneway.plans import routes
 from laneway.session import unique_name
 from laneway.sinks import warehouse
 from laneway.sources.directions import latest_successful, path_point_texts, successful_paths, to_points
 
-METRES_PER_DEGREE_LAT_MIN = 110_574.0  # shortest length of one degree of latitude (at the equator)
-METRES_PER_DEGREE_LNG_EQUATOR = 111_320.0  # length of one degree of longitude at the equator
-
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_cpu(tables.load(spark, data_dir, "direction_responses"))
@@ -33,17 +28,8 @@ def explode_paths(ok: DataFrame) -> DataFrame:
 
 def extract_route_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's alternative paths as de-duplicated (lng, lat) point lists."""
-    paths = explode_paths(successful_paths(responses(spark, data_dir)))
-    return paths.select("trip_id", "requested_at", F.col("path_index").cast("int"),
-                        to_points(F.col("point_texts")).alias("points"),
-                        F.size("point_texts").alias("n_points"))
-
-
-def segment_lengths(points) -> F.Column:
-    """Great-circle lengths of the segments joining consecutive points of an array."""
-    n = F.greatest(F.size(points) - 1, F.lit(0))
-    return F.zip_with(F.slice(points, 1, n), F.slice(points, 2, n),
-                      lambda a, b: haversine_m(a["lng"], a["lat"], b["lng"], b["lat"]))
+    r = responses(spark, data_dir).select("trip_id", "requested_at", "response_xml")
+    return extract_polylines(r).select("trip_id", "requested_at", "path_index", "points", "n_points")
 
 
 def route_segment_profile(spark: SparkSession, data_dir: str, k: int = 5, threshold_m: float = 200.0) -> DataFrame:
@@ -51,12 +37,8 @@ def route_segment_profile(spark: SparkSession, data_dir: str, k: int = 5, thresh
 
     Everything is computed within a path's own row with array functions; nothing is shuffled.
     """
-    p = extract_route_polylines(spark, data_dir).withColumn("__seg", segment_lengths(F.col("points")))
-    n = F.size("__seg")
-    return p.select(
-        "trip_id", "requested_at", "path_index", n.alias("n_segments"),
-        F.slice(F.sort_array("__seg", asc=False), 1, k).alias("longest_m"),
-        F.when(n > 0, F.size(F.filter("__seg", lambda d: d > threshold_m)) / n).alias("share_over_200m"))
+    p = segment_profile(extract_route_polylines(spark, data_dir), "points", k, threshold_m)
+    return p.select("trip_id", "requested_at", "path_index", "n_segments", "longest_m", "share_over_200m")
 
 
 def route_alternative_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +49,9 @@ def route_alternative_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ok = successful_paths(responses(spark, data_dir)).withColumn(
         "__pts", F.transform("paths", lambda p: to_points(path_point_texts(p))))
-    common = F.aggregate(F.slice("__pts", 2, F.greatest(F.size("__pts") - 1, F.lit(0))),
-                         F.col("__pts")[0], lambda acc, p: F.array_intersect(acc, p))
-    ok = ok.withColumn("__common", common)
-    per_path = ok.select("trip_id", "requested_at", "__common",
-                         F.posexplode("__pts").alias("path_index", "__p"))
-    share = F.size(F.filter("__p", lambda x: F.array_contains(F.col("__common"), x))) / F.size("__p")
-    return per_path.select("trip_id", "requested_at", F.col("path_index").cast("int"), share.alias("share"))
+    shares = ok.select("trip_id", "requested_at",
+                       F.posexplode(route_overlap(F.col("__pts"))).alias("path_index", "share"))
+    return shares.select("trip_id", "requested_at", F.col("path_index").cast("int"), "share")
 
 
 def tokenize_step_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,49 +63,8 @@ def tokenize_step_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("trip_id", "requested_at", "path_index", F.col("step_index").cast("int"),
                 F.col("__step.instruction").alias("instruction")) \
         .where(F.col("instruction").isNotNull())
-    ws = Tokenizer(inputCol="instruction", outputCol="ws_tokens")
-    word = RegexTokenizer(inputCol="instruction", outputCol="word_tokens", pattern="\\W", gaps=True)
-    return word.transform(ws.transform(steps)).drop("instruction")
-
-
-def _cell_sizes(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
-    """Grid cell sizes in degrees, each at least one radius wide up to latitude ``max_abs_lat``."""
-    lat_deg = radius_m / METRES_PER_DEGREE_LAT_MIN
-    edge = min(89.0, max_abs_lat + lat_deg)
-    lng_deg = min(360.0, radius_m / (METRES_PER_DEGREE_LNG_EQUATOR * math.cos(math.radians(edge))))
-    return lat_deg, lng_deg
-
-
-def places_near_points(points: DataFrame, places: DataFrame, radius_m: float = 10_000.0) -> DataFrame:
-    """Pairs (point row, place) closer than ``radius_m``, by an equi-join on grid cells.
-
-    ``points`` has ``lng``, ``lat`` and any key columns; ``places`` has ``place_id``, ``place_lng``,
-    ``place_lat``. Each place is copied into the 3x3 cells around its own, with cells at least one
-    radius wide, so every point within the radius shares a cell with one copy; longitude cells wrap at
-    180 degrees. The largest absolute latitude of the places (one number) sizes the longitude cells.
-    """
-    places = places.where(F.col("place_lng").isNotNull() & F.col("place_lat").isNotNull())
-    max_lat = places.agg(F.max(F.abs("place_lat"))).first()[0] or 0.0
-    lat_deg, lng_deg = _cell_sizes(radius_m, float(max_lat))
-    n_lng = max(1, int(math.ceil(360.0 / lng_deg)))
-
-    def lat_cell(c):
-        return F.floor(F.col(c) / lat_deg).cast("long")
-
-    def lng_cell(c):
-        return F.pmod(F.floor((F.col(c) + 180.0) / lng_deg).cast("long"), F.lit(n_lng))
-
-    offsets = F.array(*[F.struct(F.lit(a).alias("dy"), F.lit(b).alias("dx"))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    copies = (places.select("*", F.explode(offsets).alias("__o"))
-              .withColumn("__cy", lat_cell("place_lat") + F.col("__o.dy"))
-              .withColumn("__cx", F.pmod(lng_cell("place_lng") + F.col("__o.dx"), F.lit(n_lng)))
-              .drop("__o").dropDuplicates(["place_id", "__cy", "__cx"]))
-    pts = (points.where(F.col("lng").isNotNull() & F.col("lat").isNotNull())
-           .withColumn("__cy", lat_cell("lat")).withColumn("__cx", lng_cell("lng")))
-    joined = pts.join(copies, ["__cy", "__cx"]).drop("__cy", "__cx")
-    d = haversine_m("lng", "lat", "place_lng", "place_lat")
-    return joined.withColumn("distance_m", d).where(F.col("distance_m") < radius_m)
+    tokens = models.tokenize(steps, "instruction", "ws_tokens")
+    return models.regex_tokenize(tokens, "instruction", "word_tokens", pattern="\\W").drop("instruction")
 
 
 def service_area_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +81,7 @@ def service_areas_near_routes(spark: SparkSession, data_dir: str, radius_m: floa
              .select("trip_id", F.col("path_index").cast("int"),
                      F.explode(to_points(F.col("point_texts"))).alias("p"))
              .select("trip_id", "path_index", F.col("p.lng").alias("lng"), F.col("p.lat").alias("lat")))
-    near = places_near_points(verts, service_area_places(spark, data_dir), radius_m)
+    near = places_near_routes(verts, service_area_places(spark, data_dir), radius_m)
     return near.groupBy("trip_id", "path_index", F.col("place_id").alias("service_area_id")) \
         .agg(F.min("distance_m").alias("min_distance_m"))
 
@@ -180,7 +117,7 @@ def route_lines_with_service_areas(spark: SparkSession, data_dir: str, table: st
     lines = route_line_rows(spark, data_dir)
     verts = lines.select("id", "stationId1", "stationId2", F.explode(to_points(F.col("__pts"))).alias("p")) \
         .select("id", "stationId1", "stationId2", F.col("p.lng").alias("lng"), F.col("p.lat").alias("lat"))
-    near = (places_near_points(verts, service_area_places(spark, data_dir), radius_m)
+    near = (places_near_routes(verts, service_area_places(spark, data_dir), radius_m)
             .select("id", "stationId1", "stationId2", "place_id").distinct()
             .groupBy("id", "stationId1", "stationId2")
             .agg(F.array_join(F.array_sort(F.collect_list("place_id")).cast("array<string>"), ";")
