@@ -110,7 +110,7 @@ def test_change_routing_restart_equals_batch(spark, sf_mid):
     for part in (files[:2], files[2:]):
         for f in part:
             shutil.copy(f, live)
-        q = change_streams.start_change_routing(log_folder_stream(spark, live, 1), root, root + "/ckpt", ONCE)
+        q = change_streams.start_change_routing(log_folder_stream(spark, live, 1), root, root + "/ckpt", ONCE, "cdc_test")
         q.awaitTermination()
     log = change_streams.routed_log(spark, root)
     keys = [(r.target_table, r.pos) for r in log.collect()]
@@ -120,6 +120,10 @@ def test_change_routing_restart_equals_batch(spark, sf_mid):
     assert {"ACCOUNT_ID", "hive_updated", "hive_deleted", "LOYALTY_TIER"} <= set(acct.columns)
     with pytest.raises(ValueError):
         change_streams.table_folder(root, "../x")
+    registered = spark.table("cdc_test.ops__toll_account")
+    assert registered.count() == acct.count() and "LOYALTY_TIER" in registered.columns
+    assert {r.target_table for r in log.select("target_table").distinct().collect()} == \
+        {t.name.upper().replace("__", ".") for t in spark.catalog.listTables("cdc_test")}
 
 
 def test_table_stream_reads_a_table_folder(spark, sf_mid, visit_table):
