@@ -191,7 +191,7 @@ def archive_report_text_bzip2(spark: SparkSession, data_dir: str, target: str |
     return spark.read.text(path)
 
 
-# Reference SQL (DuckDB dialect) for the jobs that work on raw bytes.
+# Expected results of the byte-level line jobs as SQL (DuckDB dialect, tables as views).
 
 REPORT_FILE_INVENTORY_SQL = """
 SELECT file_name, COUNT(*) AS n_lines, CAST(SUM(octet_length(line)) AS BIGINT) AS n_bytes,

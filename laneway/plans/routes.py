@@ -159,7 +159,7 @@ def routes_with_placeholder_names(spark: SparkSession, data_dir: str) -> DataFra
     return r.where(F.col("en_raw_name").rlike("[0-9]") | F.col("ex_raw_name").rlike("[0-9]"))
 
 
-# Reference SQL (DuckDB dialect) stating what the route jobs return.
+# Expected results of the route jobs as SQL (DuckDB dialect, tables as views).
 
 TOP3_ROUTES_PER_PROVINCE_SQL = """
 SELECT province_code, rank, id, trips FROM (

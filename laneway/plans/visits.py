@@ -136,7 +136,7 @@ def late_visit_messages(spark: SparkSession, data_dir: str, block: int = 100_000
                     .alias("lateness_s")))
 
 
-# Reference SQL (DuckDB dialect over the tables as views) stating what the visit jobs return.
+# Expected results of the visit jobs as SQL (DuckDB dialect, tables as views).
 
 _IDS_SQL = """
     SELECT topic, kafka_partition, msg_offset, CAST(msg_ts AS DATE) AS day,

@@ -88,7 +88,7 @@ def apply_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM route_freq_for_functions""")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect, tables as views).
 
 UNESCAPE_COMMENT_QUOTES_SQL = """
 SELECT table_name, column_name, replace(comments, '""', '"') AS comments FROM column_comments
