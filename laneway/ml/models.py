@@ -105,6 +105,7 @@ def fit_kmeans(df: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20, fea
 
 
 def score_with_saved_model(model, path: str, df: DataFrame) -> DataFrame:
-    """Save a fitted pipeline model with its stages, load it back and score ``df`` with the loaded copy."""
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline model with its stages to a new ``path``, load it back and score ``df``
+    with the loaded copy. An existing path is never replaced."""
+    model.write().save(path)
     return PipelineModel.load(path).transform(df)

@@ -187,7 +187,7 @@ def archive_report_text_bzip2(spark: SparkSession, data_dir: str, target: str |
     """Decode every report line and archive it as bzip2-compressed UTF-8 text; returns the archive read back."""
     decoded = decode_lines(report_lines(spark, data_dir)).select(F.col("text").alias("value"))
     path = target or scratch_dir(spark, "report-archive")
-    file_sinks.write_text(decoded, path, compression="bzip2")
+    file_sinks.write_text(decoded, path, compression="bzip2", mode="errorifexists")
     return spark.read.text(path)
 
 

@@ -200,7 +200,7 @@ def vehicle_tree_predictions(spark: SparkSession, data_dir: str, seed: int = 5,
     indexed = split_by_key(indexers.transform(rows), KEY, train_weight, seed)
     tree = vehicle_pipeline().getStages()[2].fit(indexed.where(F.col("part") == "train"))
     path = description_path or scratch_dir(spark, "vehicle-tree")
-    spark.createDataFrame([(tree.toDebugString,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(tree.toDebugString,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
     return models.restore_labels(tree.transform(indexed.where(F.col("part") == "test")), "prediction",
                                  indexers.stages[0].labels, "predicted_label")
 
