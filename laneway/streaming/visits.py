@@ -36,7 +36,7 @@ def start_running_distinct_users(stream: DataFrame, sink: str, checkpoint: str,
     new_ids = stream.select(F.explode(user_ids("value")).alias("user_id")).dropDuplicates(["user_id"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        n_new = batch.count()
+        n_new = batch.count()  # the only action on the batch itself
         if n_new == 0:
             return
         spark = batch.sparkSession
@@ -75,9 +75,12 @@ def start_batch_word_count(stream: DataFrame, sink: str, checkpoint: str,
     """Token counts within each micro-batch, copies included, with no state between batches."""
     def emit(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.select(F.explode(space_tokens("value")).alias("token"))
-                  .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
-        if not counts.isEmpty():
-            write_batch(counts, sink, batch_id)
+                  .groupBy("token").agg(F.count(F.lit(1)).alias("count"))).persist()
+        try:
+            if not counts.isEmpty():
+                write_batch(counts, sink, batch_id)
+        finally:
+            counts.unpersist()
 
     return _start(stream, emit, checkpoint, trigger)
 
@@ -87,9 +90,12 @@ def start_batch_offset_ranges(stream: DataFrame, sink: str, checkpoint: str,
     """Per batch and topic partition: the smallest offset read and the largest plus one (exclusive)."""
     def emit(batch: DataFrame, batch_id: int) -> None:
         ranges = batch.groupBy("topic", "kafka_partition").agg(
-            F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset"))
-        if not ranges.isEmpty():
-            write_batch(ranges, sink, batch_id)
+            F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset")).persist()
+        try:
+            if not ranges.isEmpty():
+                write_batch(ranges, sink, batch_id)
+        finally:
+            ranges.unpersist()
 
     return _start(stream, emit, checkpoint, trigger)
 
@@ -98,12 +104,16 @@ def start_sink_nonempty_batches(stream: DataFrame, sink: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Every non-empty batch delivered with its batch id and processing time; empty batches skipped."""
     def emit(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        arrived = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        out = batch.select(F.lit(arrived).cast("timestamp").alias("arrived_at"),
-                           "topic", "kafka_partition", "msg_offset", "value")
-        write_batch(out, sink, batch_id)
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            arrived = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            out = batch.select(F.lit(arrived).cast("timestamp").alias("arrived_at"),
+                               "topic", "kafka_partition", "msg_offset", "value")
+            write_batch(out, sink, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(stream, emit, checkpoint, trigger)
 
