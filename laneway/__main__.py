@@ -1,7 +1,7 @@
 """Run one job from ``laneway.plans`` over a data directory.
 
     python -m laneway visits.new_users_per_day /data/ops --out /warehouse/out/new_users
-    spark-submit --py-files laneway.zip -m laneway routes.top10_routes /data/ops --show 10
+    spark-submit --py-files laneway.zip laneway/__main__.py routes.top10_routes /data/ops --show 10
 
 JOB is ``<module>.<function>`` under ``laneway.plans``. With ``--out`` the result is written as Parquet
 (the folder must not exist); otherwise ``--show`` rows are printed.
