@@ -55,8 +55,6 @@ def feature_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse_dimension_stats(rows, _width(rows))
 
 
-
-
 def index_vehicle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels indexed by frequency (ties by text), with counts and the label each index maps back to."""
     rows = dense_rows(spark, data_dir)

@@ -4,7 +4,6 @@ import gzip
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from laneway.functions import collections as coll
