@@ -50,3 +50,16 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def compute_once(df: DataFrame, columns: dict) -> DataFrame:
+    """Add costly derived columns so that each is evaluated once per row.
+
+    Filters on derived columns are normally pushed below the projection that computes them, and the
+    optimizer then pastes the defining expression into every predicate that uses it, so a decode or
+    parse runs several times per row. Producing the columns through a one-element ``inline`` generator
+    stops that: predicates on a generator's output stay above it, and the work below runs once.
+    """
+    names = list(columns)
+    packed = F.array(F.struct(*[columns[n].alias(n) for n in names]))
+    return df.select("*", F.inline(packed))

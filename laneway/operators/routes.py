@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneway.functions.geo import haversine_m
+from laneway.operators.layout import compute_once
 from laneway.sources.directions import parse_response, path_point_texts, to_points
 
 METRES_PER_DEGREE_LAT_MIN = 110_574.0  # shortest length of one degree of latitude (at the equator)
@@ -21,7 +22,7 @@ METRES_PER_DEGREE_LNG_EQUATOR = 111_320.0  # length of one degree of longitude a
 def extract_polylines(df: DataFrame, xml_col: str = "response_xml") -> DataFrame:
     """One row per alternative path of each successful response: ``path_index`` (0-based), ``points``
     (de-duplicated, in order) and ``n_points``. Failed responses and responses without paths give none."""
-    r = df.withColumn("__r", parse_response(F.col(xml_col)))
+    r = compute_once(df, {"__r": parse_response(F.col(xml_col))})
     paths = F.col("__r.route.paths.path")
     ok = r.where((F.trim(F.col("__r.status")) == "1") & (F.size(paths) > 0))
     out = ok.select(*[c for c in df.columns if c != xml_col], F.posexplode(paths).alias("path_index", "__p"))
@@ -53,13 +54,20 @@ def segment_profile(df: DataFrame, points: str = "points", k: int = 5, threshold
     }).drop("__seg")
 
 
-def route_overlap(paths_of_response: Column) -> Column:
-    """For an array of point arrays (the alternatives of one response), the share of each path's points
-    that occur in every alternative, as an array aligned with the paths."""
-    pts = paths_of_response
+def route_overlap(df: DataFrame, paths: str, path_index: str = "path_index", share: str = "share") -> DataFrame:
+    """One row per alternative of the point arrays in ``paths`` (the alternatives of one response): its
+    0-based ``path_index`` and ``share``, the fraction of its points that occur in every alternative.
+
+    The common points are folded once per response row and carried through the explode, so each
+    point is tested against a ready array rather than refolding the alternatives.
+    """
+    pts = F.col(paths)
     rest = F.slice(pts, 2, F.greatest(F.size(pts) - 1, F.lit(0)))
-    common = F.aggregate(rest, pts[0], lambda acc, p: F.array_intersect(acc, p))
-    return F.transform(pts, lambda p: F.size(F.filter(p, lambda x: F.array_contains(common, x))) / F.size(p))
+    others = [c for c in df.columns if c != paths]
+    with_common = df.withColumn("__common", F.aggregate(rest, pts[0], lambda acc, p: F.array_intersect(acc, p)))
+    exploded = with_common.select(*others, "__common", F.posexplode(pts).alias(path_index, "__p"))
+    frac = F.size(F.filter("__p", lambda x: F.array_contains(F.col("__common"), x))) / F.size("__p")
+    return exploded.select(*others, F.col(path_index).cast("int"), frac.alias(share))
 
 
 def _cell_sizes(radius_m: float, max_abs_lat: float) -> tuple[float, float]:

@@ -49,9 +49,7 @@ def route_alternative_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ok = successful_paths(responses(spark, data_dir)).withColumn(
         "__pts", F.transform("paths", lambda p: to_points(path_point_texts(p))))
-    shares = ok.select("trip_id", "requested_at",
-                       F.posexplode(route_overlap(F.col("__pts"))).alias("path_index", "share"))
-    return shares.select("trip_id", "requested_at", F.col("path_index").cast("int"), "share")
+    return route_overlap(ok.select("trip_id", "requested_at", "__pts"), "__pts")
 
 
 def tokenize_step_instructions(spark: SparkSession, data_dir: str) -> DataFrame:

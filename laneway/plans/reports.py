@@ -45,15 +45,18 @@ def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rej.select("file_name", "line_no", F.col("text").alias("line_text"), F.col("n_tokens").cast("int"))
 
 
-_TIME_REGEX = r"^(\d{4}-\d{2}-\d{2})-(\d{2})\.(\d{2})\.(\d{2})\.(\d{6})$"
+_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}-\d{2}\.\d{2}\.\d{2}\.\d{6}$"
 
 
 def _parse_time(c):
     """``yyyy-MM-dd-HH.mm.ss.SSSSSS`` text to a timestamp without time zone (null when it does not
     parse). Parsing never goes through the session time zone, so wall-clock times in a daylight-saving
-    gap stay as written."""
-    iso = F.regexp_replace(F.col(c), _TIME_REGEX, "$1 $2:$3:$4.$5")
-    return F.when(F.col(c).rlike(_TIME_REGEX), iso.try_cast("timestamp_ntz"))
+    gap stay as written. One regular expression checks the shape; the ISO text is cut from fixed
+    positions and cast, which also rejects impossible dates and times."""
+    t = F.col(c)
+    iso = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 2), F.lit(":"), F.substring(t, 15, 2),
+                   F.lit(":"), F.substring(t, 18, 2), F.lit("."), F.substring(t, 21, 6))
+    return F.when(t.rlike(_TIME_REGEX), iso.try_cast("timestamp_ntz"))
 
 
 def typed_passages(records: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laneway.operators.layout import compute_once
+
 RESPONSE_SCHEMA = (
     "status STRING, "
     "route STRUCT<paths: STRUCT<path: ARRAY<STRUCT<steps: STRUCT<step: "
@@ -38,7 +40,7 @@ def to_points(texts: Column) -> Column:
 
 def successful_paths(responses: DataFrame, xml_col: str = "response_xml") -> DataFrame:
     """Responses with status 1 and at least one path, with ``paths``: the parsed path array."""
-    parsed = responses.withColumn("__r", parse_response(F.col(xml_col)))
+    parsed = compute_once(responses, {"__r": parse_response(F.col(xml_col))})
     paths = F.col("__r.route.paths.path")
     return (parsed.where((F.trim(F.col("__r.status")) == "1") & (F.size(paths) > 0))
             .withColumn("paths", paths).drop("__r"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneway.functions.text import field_tokens
+from laneway.operators.layout import compute_once
 from laneway.session import enable_legacy_charsets
 
 
@@ -28,6 +29,13 @@ def tokenize_lines(decoded: DataFrame, text_col: str = "text") -> DataFrame:
     return decoded.withColumn("tokens", field_tokens(text_col))
 
 
+def decode_and_tokenize(lines: DataFrame, charset: str = "GBK", binary_col: str = "line") -> DataFrame:
+    """Add ``text`` (decoded) and ``tokens``, each computed once per line whatever filters follow."""
+    enable_legacy_charsets(lines.sparkSession)
+    with_text = compute_once(lines, {"text": F.decode(F.col(binary_col), charset)})
+    return compute_once(with_text, {"tokens": field_tokens("text")})
+
+
 def _first_two(lines: DataFrame, candidates: DataFrame, order_cols: tuple[str, ...]) -> list:
     """The first two candidate lines in (file, line) order.
 
@@ -64,7 +72,7 @@ def split_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK",
     wherever it occurs. ``records`` has the original columns, ``text``, and one string column per header
     token; ``rejected`` has the lines whose token count differs, with ``n_tokens``.
     """
-    tok = tokenize_lines(decode_lines(lines, charset))
+    tok = decode_and_tokenize(lines, charset)
     sized = tok.withColumn("n_tokens", F.size("tokens"))
     candidates = sized.where(F.col("n_tokens") == n_fields)
     first_two = _first_two(lines, candidates, order_cols)

@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laneway.operators.layout import compute_once
+
 
 def trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+$", "")
@@ -18,7 +20,7 @@ def trimmed(c: Column) -> Column:
 
 def content_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines with ``text`` trimmed; blank and comment lines removed."""
-    t = df.withColumn("text", trimmed(F.col(line_col)))
+    t = compute_once(df, {"text": trimmed(F.col(line_col))})
     return t.where((F.col("text") != "") & ~F.col("text").startswith("#"))
 
 
