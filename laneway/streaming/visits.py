@@ -133,3 +133,8 @@ def start_replay_from_offsets(stream: DataFrame, starts: DataFrame, sink: str, c
         write_batch(batch, sink, batch_id)
 
     return _start(kept, emit, checkpoint, trigger)
+
+
+def batch_word_count(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Word counts within each micro-batch, tagged with the batch id; no state between batches."""
+    return start_batch_word_count(stream, sink, checkpoint, trigger)
