@@ -46,8 +46,13 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     is a single split would otherwise be parsed by one task. Inputs already split wider than the
     cluster's parallelism are returned unchanged, so at scale this adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input layout.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
