@@ -72,7 +72,7 @@ def fit_glm(df: DataFrame, family: str = "gaussian", link: str = "identity", reg
                                        featuresCol=features, labelCol=label).fit(df)
 
 
-def fit_multinomial_logistic(df: DataFrame, features: str = "features", label: str = "label", max_iter: int = 200):
+def fit_multinomial_logistic(df: DataFrame, features: str = "features", label: str = "label", max_iter: int = 100):
     """Multinomial logistic regression by L-BFGS with no intercept and no penalty."""
     return LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, maxIter=max_iter,
                               featuresCol=features, labelCol=label).fit(df)
