@@ -123,7 +123,7 @@ def test_change_routing_restart_equals_batch(spark, sf_mid):
     registered = spark.table("cdc_test.ops__toll_account")
     assert registered.count() == acct.count() and "LOYALTY_TIER" in registered.columns
     assert {r.target_table for r in log.select("target_table").distinct().collect()} == \
-        {t.name.upper().replace("__", ".") for t in spark.catalog.listTables("cdc_test")}
+        {t.name.upper().replace("__", ".") for t in spark.catalog.listTables("cdc_test") if not t.isTemporary}
 
 
 def test_table_stream_reads_a_table_folder(spark, sf_mid, visit_table):
