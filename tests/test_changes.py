@@ -8,6 +8,7 @@ ORACLES = {
     "rejected_change_records": changes.REJECTED_CHANGE_RECORDS_SQL,
     "change_field_profile": changes.CHANGE_FIELD_PROFILE_SQL,
     "current_account_state": changes.CURRENT_ACCOUNT_STATE_SQL,
+    "card_issue_dates": changes.CARD_ISSUE_DATES_SQL,
 }
 
 
