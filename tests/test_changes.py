@@ -9,6 +9,7 @@ ORACLES = {
     "change_field_profile": changes.CHANGE_FIELD_PROFILE_SQL,
     "current_account_state": changes.CURRENT_ACCOUNT_STATE_SQL,
     "card_issue_dates": changes.CARD_ISSUE_DATES_SQL,
+    "overlay_account_images": changes.OVERLAY_ACCOUNT_IMAGES_SQL,
 }
 
 
