@@ -133,3 +133,10 @@ def test_table_stream_reads_a_table_folder(spark, sf_mid, visit_table):
     got = streams.running_word_count(spark, base)
     want = visits.visit_word_count(spark, sf_mid)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_change_routing_matches_sql(spark, request, which):
+    from oracle import assert_same, duck
+    d = request.getfixturevalue(which)
+    assert_same(streams.change_stream_to_tables(spark, d), duck(d), streams.CHANGE_STREAM_TO_TABLES_SQL)
