@@ -1,0 +1,18 @@
+"""Intermediate tables of one run, written to the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from laneway.session import scratch_dir
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet and read it back: later steps neither recompute it nor depend on the executors that made it.
+
+    The planner also knows the exact size of what it reads, which decides whether a join may broadcast it.
+    """
+    spark: SparkSession = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
