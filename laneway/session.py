@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """A folder every executor can reach: the checkpoint folder, else the warehouse folder."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    """A folder every executor can reach: the checkpoint folder, else the warehouse folder.
+
+    Raises an error where that would be a local folder of each machine of a cluster.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if _on_local_disk(spark, root) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
+def _on_local_disk(spark: SparkSession, path: str) -> bool:
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(hadoop).getUri().getScheme() == "file"
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job (outputs, stream checkpoints)."""
     return f"{shared_root(spark)}/laneway-runs/{name}-{uuid.uuid4().hex[:12]}"
