@@ -15,6 +15,8 @@ from laneway.llm.repeats import PIECE, covered, keyed, repeated_spans
 
 #: Bytes of the runs by which blocks are anchored.
 ANCHOR_BYTES = 40
+#: Numbers of strings in the pieces that are compared at the borders of repeated passages.
+PIECES = (16, 1)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +44,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     one document or in repeated rows. Strings are judged on the texts as given. A null text counts as empty.
     """
     docs = keyed(docs)
-    spans = repeated_spans(docs, "byte", window, ANCHOR_BYTES, only_later=False)
+    spans = repeated_spans(docs, "byte", window, ANCHOR_BYTES, only_later=False, sizes=PIECES)
     joined = docs.join(spans.hint("shuffle_hash"), ["id", "mark"], "left")
     none = F.array().cast("array<struct<start:int,end:int>>")
     return joined.select("doc_id", "text", F.coalesce("spans", none).alias("spans")).mapInArrow(

@@ -7,8 +7,10 @@ form a block. Equal windows have equal anchors wherever they stand, so
 * a block that is equal to a block elsewhere is repeated as a whole, and
 * any other window can only be repeated in blocks with the same anchor but other content.
 
-The first case is settled by one hash for a block. Only the second, at the borders of repeated passages,
-compares single windows. The shuffled data is a small part of the text, and no two documents are paired.
+The first case is settled by one hash for a block. Only blocks of the second kind, at the borders of repeated
+passages, are cut into smaller pieces, counted from the anchor, and judged again: a piece of which not even the part
+that all its windows share is repeated holds nothing, and the last pieces are single windows. The shuffled
+data is a small part of the text, and no two documents are paired.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def _least(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def blocks(units: text.Sequence, rows: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The blocks of all texts: row, first window (a unit of all texts), number of windows, hash of the anchor, hash of the content."""
+    """The blocks of all texts: row, first window (a unit of all texts), number of windows, anchor, hash of the anchor, hash of the content."""
     grams = units.windows(gram)
     keys = (grams & _HIGH) | np.arange(len(grams), dtype=_U)
     anchors = (_least(keys, window - gram + 1) & _LOW).astype(np.int64) if rows[-1] >= window else np.zeros(0, np.int64)
@@ -63,7 +65,10 @@ def blocks(units: text.Sequence, rows: np.ndarray, window: int, gram: int) -> tu
     first = np.flatnonzero(np.diff(anchors, prepend=-1))  # texts share no anchor
     number = np.diff(np.append(first, len(windows)))
     starts = windows[first]
-    return row[first], starts, number, grams[anchors[first]], units.hashes(starts, starts + number - 1 + window)
+    return row[first], starts, number, anchors[first], grams[anchors[first]], units.hashes(starts, starts + number - 1 + window)
+
+
+_FOUND = "id long, mark int, start int, windows int, anchor int, shared long, content long"
 
 
 def _scan(batches: Iterator[pa.RecordBatch], unit: str, window: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -71,60 +76,78 @@ def _scan(batches: Iterator[pa.RecordBatch], unit: str, window: int, gram: int)
         ids, marks = batch.column(0), batch.column(1)
         for texts in text.slices(batch.column(2), PIECE):
             units, rows = _sequence(texts, unit)
-            row, starts, number, anchors, content = blocks(units, rows, window, gram)
+            row, starts, number, anchors, shared, content = blocks(units, rows, window, gram)
             at = pa.array(row + texts.first_row)
             yield pa.RecordBatch.from_arrays([
-                ids.take(at), marks.take(at), pa.array((starts - rows[row]).astype(np.int32)), pa.array(number.astype(np.int32)),
-                pa.array(anchors.view(np.int64)), pa.array(content.view(np.int64))], ["id", "mark", "start", "windows", "anchor", "block"])
+                ids.take(at), marks.take(at), *(pa.array(x.astype(np.int32)) for x in (starts - rows[row], number, anchors - rows[row])),
+                pa.array(shared.view(np.int64)), pa.array(content.view(np.int64))], [part.split()[0] for part in _FOUND.split(", ")])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterator[pa.RecordBatch]:
-    """The hash of each window of the chosen blocks of each text."""
+def _pieces(batches: Iterator[pa.RecordBatch], unit: str, window: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of up to ``size`` windows of the chosen blocks of each text."""
     for batch in batches:
-        chosen = batch.column(1)
+        chosen = batch.column(3)
         fields, bounds = chosen.flatten(), np.concatenate([[0], np.cumsum(np.diff(chosen.offsets.to_numpy()))])
-        first, number, block, ids = (fields.field(k).to_numpy() for k in ("start", "windows", "block", "id"))
-        for texts in text.slices(batch.column(0), PIECE):
+        start, number, anchor, owner = (fields.field(k).to_numpy().astype(np.int64) for k in ("start", "windows", "anchor", "content"))
+        for texts in text.slices(batch.column(2), PIECE):
             units, rows = _sequence(texts, unit)
             own = slice(bounds[texts.first_row], bounds[texts.first_row + len(texts)])
             row = text.rows_of(bounds[texts.first_row: texts.first_row + len(texts) + 1])
-            size = number[own]
-            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            starts = np.repeat(first[own] + rows[row], size) + within
+            nearest = (anchor[own] - start[own] - number[own] + 1) // size  # pieces are counted from the anchor leftwards
+            pieces = (anchor[own] - start[own]) // size - nearest + 1
+            which = np.repeat(np.arange(len(row)), pieces)
+            nth = np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces) + nearest[which]
+            first = np.maximum(start[own][which], anchor[own][which] - (nth + 1) * size + 1)
+            last = np.minimum(start[own][which] + number[own][which] - 1, anchor[own][which] - nth * size)
+            base, at = rows[row[which]], pa.array(row[which] + texts.first_row)
+            content = units.hashes(base + first, base + last + window)
+            core = base + anchor[own][which] - nth * size
+            shared = units.hashes(core, core - size + 1 + window) if size > 1 else content
             yield pa.RecordBatch.from_arrays([
-                pa.array(units.hashes(starts, starts + window).view(np.int64)), pa.array(np.repeat(block[own], size)),
-                pa.array(np.repeat(ids[own], size)), pa.array(within.astype(np.int32))], ["content", "block", "id", "nth"])
+                batch.column(0).take(at), batch.column(1).take(at), *(pa.array(x.astype(np.int32)) for x in (first, last - first + 1, anchor[own][which])),
+                pa.array(shared.view(np.int64)), pa.array(content.view(np.int64)),
+                pa.array(owner[own][which]), pa.array((first - start[own][which]).astype(np.int32))],
+                [part.split()[0] for part in _FOUND.split(", ")] + ["owner", "offset"])
+
 
+def _repeated(docs: DataFrame, found: DataFrame, unit: str, window: int, sizes: tuple[int, ...], only_later: bool) -> DataFrame:
+    """Add to blocks or pieces which of their windows are repeated: ``ranges`` of first and last; others go.
 
-def repeated_spans(docs: DataFrame, unit: str, window: int, gram: int, only_later: bool) -> DataFrame:
+    ``sizes`` are those of the pieces into which undecided ones are cut, from large to 1.
+    """
+    shared = staged(found.groupBy("shared").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n"), "repeats-shared")
+    candidates = staged(found.join(shared, "shared").drop("shared"), "repeats-candidates")
+    known = candidates.groupBy("content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "mark", "start", "windows", "anchor")).alias("first"), F.any_value("differ").alias("differ"))
+    whole = F.col("id") > F.col("least") if only_later else F.col("copies") > 1
+    all_windows = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last")))
+    if not sizes:
+        return candidates.join(staged(known.where("copies > 1").select("content", "copies", F.col("first.id").alias("least")), "repeats-known"), "content").where(whole).withColumn("ranges", all_windows)
+
+    known = staged(known, "repeats-known")
+    chosen = known.where("differ").select("first.*", "content").groupBy("id", "mark").agg(F.collect_list(F.struct("start", "windows", "anchor", "content")).alias("chosen"))
+    pieces = docs.join(chosen.hint("shuffle_hash"), ["id", "mark"]).select("id", "mark", "text", "chosen").mapInArrow(
+        partial(_pieces, unit=unit, window=window, size=sizes[0]), f"{_FOUND}, owner long, offset int")
+    if sizes[0] == 1:
+        pieces = pieces.select("id", "shared", "content", "owner", "offset", F.lit(0).alias("mark"), F.lit(0).alias("start"), F.lit(1).alias("windows"), F.lit(0).alias("anchor"))
+    inner = _repeated(docs, staged(pieces, "repeats-pieces"), unit, window, sizes[1:], only_later)
+    parts = inner.groupBy(F.col("owner").alias("content")).agg(F.flatten(F.collect_list(F.transform(
+        "ranges", lambda r: F.struct((r.first + F.col("offset")).alias("first"), (r.last + F.col("offset")).alias("last"))))).alias("parts"))
+    verdicts = staged(known.join(parts, "content", "left").where("copies > 1 or parts is not null").select("content", "copies", F.col("first.id").alias("least"), "parts"), "repeats-verdicts")
+    return candidates.join(verdicts, "content").withColumn("ranges", F.when(whole, all_windows).otherwise(F.col("parts"))).where("ranges is not null").drop("copies", "least", "parts")
+
+
+def repeated_spans(docs: DataFrame, unit: str, window: int, gram: int, only_later: bool, sizes: tuple[int, ...] = (1,)) -> DataFrame:
     """The repeated windows of each text, as spans of units.
 
     ``docs`` has id and mark (not null; together they tell different texts apart) and text. With ``only_later``, a
     window counts as repeated if it starts in a text with a smaller id; otherwise if it starts anywhere else.
     Returns (id, mark, spans) for the texts that have any; spans are structs of start and end that may overlap.
     """
-    found = staged(docs.select("id", "mark", "text").mapInArrow(
-        partial(_scan, unit=unit, window=window, gram=gram), "id long, mark int, start int, windows int, anchor long, block long"), "repeats-blocks")
-    shared = staged(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("block") != F.max("block")).alias("differ")).where("n > 1").drop("n"), "repeats-anchors")
-    candidates = staged(found.join(shared, "anchor"), "repeats-candidates")
-    known = staged(candidates.groupBy("block").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"), F.any_value("differ").alias("differ")), "repeats-known")
-
-    chosen = known.where("differ").select("first.*", "block").groupBy("id", "mark").agg(F.collect_list(F.struct("start", "windows", "block", "id")).alias("chosen"))
-    windows = staged(docs.join(chosen.hint("shuffle_hash"), ["id", "mark"]).select("text", "chosen").mapInArrow(
-        partial(_windows, unit=unit, window=window), "content long, block long, id long, nth int"), "repeats-windows")
-    seen = staged(windows.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least")).where("n > 1").drop("n"), "repeats-seen")
-    again = windows.join(seen, "content")
-    if only_later:
-        again = again.where("least < id")
-    parts = again.groupBy("block").agg(F.collect_list("nth").alias("parts"))
-
-    verdicts = staged(known.join(parts, "block", "left").where("copies > 1 or parts is not null").select("block", "copies", F.col("first.id").alias("least"), "parts"), "repeats-verdicts")
-    whole = F.col("id") > F.col("least") if only_later else F.col("copies") > 1
-    of_block = F.when(whole, F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("windows") - 1 + window).alias("end")))).otherwise(
-        F.transform("parts", lambda nth: F.struct((F.col("start") + nth).alias("start"), (F.col("start") + nth + window).alias("end"))))
-    spans = candidates.join(verdicts, "block").select("id", "mark", of_block.alias("spans")).where("spans is not null")
-    return spans.groupBy("id", "mark").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    found = docs.select("id", "mark", "text").mapInArrow(partial(_scan, unit=unit, window=window, gram=gram), _FOUND)
+    repeated = _repeated(docs, staged(found, "repeats-blocks"), unit, window, sizes, only_later)
+    spans = F.transform("ranges", lambda r: F.struct((F.col("start") + r.first).alias("start"), (F.col("start") + r.last + window).alias("end")))
+    return repeated.groupBy("id", "mark").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 
 def covered(spans: pa.Array, rows: np.ndarray) -> np.ndarray:
