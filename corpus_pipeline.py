@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laneway import tables
 from laneway.llm.decontamination import drop_contaminated
-from laneway.llm.mixing import mix_sources
+from laneway.llm.mixing import select_mix
 from laneway.llm.personal_data import mask_personal_data
 from laneway.llm.simhash import simhash_components
 from laneway.llm.staging import staged
@@ -55,9 +55,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the mix takes, with ``passes``, the number of times it takes each."""
-    mixed = mix_sources(docs)
-    taken = mixed.where("taken > 0").select("draw", (F.col("taken") / F.col("size")).cast("int").alias("passes")).groupBy("draw").agg(F.max("passes").alias("passes"))
-    return docs.withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text")).join(taken, "draw").select(*docs.columns, "passes")
+    return select_mix(docs)
 
 
 STAGES = [

@@ -108,6 +108,21 @@ def mix_sources(docs: DataFrame, weights=cycled_weights, budget: int | None = No
     return timeline.select("doc_id", "source", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("size") * taken).otherwise(0).cast("long").alias("taken"), "draw")
 
 
+def select_mix(docs: DataFrame, max_passes: int = 3, seed: int = 0, **options) -> DataFrame:
+    """The documents that a mix takes, with ``passes``, the number of times it takes each.
+
+    The options are those of ``mix_sources``. As a mix takes each source up to some place of its shuffled order, only those
+    places are joined to the documents: one small row for each source, so that texts are not shuffled.
+    """
+    place = F.struct(F.pmod("draw", F.lit(BUCKETS)).alias("bucket"), F.col("draw"))
+    mixed = mix_sources(docs, max_passes=max_passes, seed=seed, **options).where("taken > 0")
+    last = [F.max(F.when(F.col("taken") >= nth * F.col("size"), place)).alias(f"last_{nth}") for nth in range(1, max_passes + 1)]
+    ends = staged(mixed.groupBy(F.col("source").alias("mixed_source")).agg(*last), "mix-ends")
+    passes = sum((F.when(place <= F.col(f"last_{nth}"), 1).otherwise(0) for nth in range(1, max_passes + 1)), F.lit(0))
+    drawn = docs.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text")).join(ends, F.col("source").eqNullSafe(F.col("mixed_source")))
+    return drawn.where(F.regexp_like("text", F.lit(WORD))).withColumn("passes", passes).where("passes > 0").select(*docs.columns, "passes")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words that a mix of all sources to cycled weights takes from it."""
     mixed = mix_sources(tables.load(spark, data_dir, "documents"))

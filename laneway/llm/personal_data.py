@@ -162,16 +162,16 @@ def fit_field(docs: DataFrame, sample: int = SAMPLE, steps: int = 300) -> tuple[
     if not len(chosen):
         weights[:, 0] = 1.0
         return weights, pairs
-    x = np.zeros((len(chosen), _FEATURES + 1), np.float32)
-    for n, places in enumerate(chosen.features):
-        x[n, places] = 1
+    alike, numbers = np.unique([[label, *places] for label, places in zip(labels.tolist(), chosen.features)], axis=0, return_counts=True)
+    x = np.zeros((len(alike), _FEATURES + 1), np.float32)
+    np.put_along_axis(x, alike[:, 1:], 1, axis=1)
     x[:, _FEATURES] = 0
-    truth = np.eye(count)[labels]
+    truth, share = np.eye(count)[alike[:, 0]], (numbers / numbers.sum())[:, None]
     speed = np.zeros_like(weights)
     for _ in range(steps):
         scores = x @ weights
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        speed = 0.9 * speed + x.T @ (truth - scores / scores.sum(axis=1, keepdims=True)) / len(x) - 1e-5 * weights
+        speed = 0.9 * speed + x.T @ (share * (truth - scores / scores.sum(axis=1, keepdims=True))) - 1e-5 * weights
         weights += speed
     for kind, column in enumerate(("near", "far")):
         other = chosen[column].to_numpy(np.int64)

@@ -83,6 +83,14 @@ def _vectors(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[p
                 pa.ListArray.from_arrays(bounds, pa.array(counts[order].astype(np.int32)))], ["doc_id", "mark", "terms", "counts"])
 
 
+def _frequencies(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The number of texts with each term, as one row per term and task."""
+    seen = np.zeros(size, np.int64)
+    for batch in batches:
+        seen += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(seen)], ["term", "n"])
+
+
 def _matrix(terms: list, counts: list, idf: np.ndarray) -> np.ndarray:
     """Unit vectors of texts; all zero for a text without a term."""
     out = np.zeros((len(terms), len(idf)), np.float32)
@@ -197,8 +205,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
 
     vectors = staged(marked.select("doc_id", "mark", "text").mapInArrow(partial(_vectors, known=known), "doc_id long, mark long, terms array<int>, counts array<int>"), "toxicity-vectors")
     seen = np.zeros(len(known))
-    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        seen[r.term] = r["count"]
+    for r in vectors.select("terms").mapInArrow(partial(_frequencies, size=len(known)), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        seen[r.term] = r.n
     idf = np.log1p(vectors.count() / np.maximum(seen, 1)).astype(np.float32)
 
     sample: pd.DataFrame = vectors.join(F.broadcast(chosen), ["doc_id", "mark"]).dropDuplicates(["mark"]).orderBy("mark").select("doc_id", "toxic", "terms", "counts").toPandas()
