@@ -73,7 +73,7 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: n, RMSE and R squared (null when the labels have no spread)."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     s = df.agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) * (y - p)).alias("sse"),
-               F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+               (F.var_pop(y) * F.count(y)).alias("sst"))
+    sst = F.col("sst")
     return s.select("n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                    F.when(sst > 1e-12 * F.greatest(F.col("syy"), F.lit(1.0)), 1 - F.col("sse") / sst).alias("r2"))
+                    F.when(sst != 0, 1 - F.col("sse") / sst).alias("r2"))

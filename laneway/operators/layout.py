@@ -39,24 +39,6 @@ def materialize(df: DataFrame, checkpoint: bool = False,
     return df.persist(level)
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the session's parallelism when the input arrives in fewer partitions.
-
-    Parsing-heavy jobs (decoding, tokenising, JSON and XML parsing) are CPU-bound; a large file that
-    is a single split would otherwise be parsed by one task. Inputs already split wider than the
-    cluster's parallelism are returned unchanged, so at scale this adds no shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the input layout.
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)
-
-
 def compute_once(df: DataFrame, columns: dict) -> DataFrame:
     """Add costly derived columns so that each is evaluated once per row.
 

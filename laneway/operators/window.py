@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from laneway.operators.layout import materialize
+
 
 def frame_extrema(df: DataFrame, col: str, following: int = 2, descending: bool = True,
                   partition: Sequence[str] | None = None) -> DataFrame:
@@ -78,10 +80,11 @@ def global_position(df: DataFrame, order: Sequence[Column], position_col: str =
 
     The sort range-partitions the rows; within a sorted partition ``monotonically_increasing_id`` is
     consecutive, so a row's position is its partition's offset (a running sum over the small table of
-    partition sizes, one row per partition) plus its rank inside the partition.
+    partition sizes, one row per partition) plus its rank inside the partition. The sorted rows are written to
+    the checkpoint folder first: sorting again for the sizes could draw other partition borders.
     """
-    ordered = df.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid"))
+    ordered = materialize(df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid")), checkpoint=True)
     sizes = ordered.groupBy("__part").agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.functions.collections import add_maps
 from laneway.operators import aggregate
-from laneway.operators.layout import spread_for_cpu
 from laneway.session import scratch_dir, unique_name
 from laneway.sinks import files as file_sinks
 from laneway.sinks import warehouse
@@ -23,7 +22,7 @@ UNKNOWN_TIME = "2000-01-01-00.00.00.000000"  # written by the toll system when t
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_cpu(tables.load(spark, data_dir, "toll_report_lines"))
+    return tables.load(spark, data_dir, "toll_report_lines")
 
 
 def report_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +82,8 @@ def format_passage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passage times as 'yyyy-MM-dd HH:mm:ss' text (fractions dropped)."""
     p = typed_toll_passages(spark, data_dir)
     return p.select("file_name", "line_no",
-                    F.date_format("entry_time", "yyyy-MM-dd HH:mm:ss").alias("entry_time_text"),
-                    F.date_format("exit_time", "yyyy-MM-dd HH:mm:ss").alias("exit_time_text"))
+                    F.substring(F.col("entry_time").cast("string"), 1, 19).alias("entry_time_text"),
+                    F.substring(F.col("exit_time").cast("string"), 1, 19).alias("exit_time_text"))
 
 
 def describe_toll_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +190,7 @@ def archive_report_text_bzip2(spark: SparkSession, data_dir: str, target: str |
     decoded = decode_lines(report_lines(spark, data_dir)).select(F.col("text").alias("value"))
     path = target or scratch_dir(spark, "report-archive")
     file_sinks.write_text(decoded, path, compression="bzip2", mode="errorifexists")
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 # Expected results of the byte-level line jobs as SQL (DuckDB dialect, tables as views).

@@ -18,7 +18,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
 
 def write_text(df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite") -> None:
     """One line per row of a single string column, optionally compressed (bzip2, gzip...)."""
-    w = df.write.mode(mode)
+    w = df.write.mode(mode).option("lineSep", "\n")
     if compression:
         w = w.option("compression", compression)
     w.text(path)

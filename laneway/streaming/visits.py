@@ -108,7 +108,7 @@ def start_sink_nonempty_batches(stream: DataFrame, sink: str, checkpoint: str,
         try:
             if batch.isEmpty():
                 return
-            arrived = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            arrived = dt.datetime.now(dt.timezone.utc)
             out = batch.select(F.lit(arrived).cast("timestamp").alias("arrived_at"),
                                "topic", "kafka_partition", "msg_offset", "value")
             write_batch(out, sink, batch_id)

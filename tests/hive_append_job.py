@@ -13,11 +13,11 @@ spark = local_session("hive-append", cores=2, shuffle_partitions=2, extra={
     "spark.sql.warehouse.dir": os.path.join(base, "warehouse"),
     "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:;databaseName={os.path.join(base, 'metastore')};create=true",
 })
-spark.sql("CREATE TABLE people (id STRING, name STRING) PARTITIONED BY (year STRING) STORED AS PARQUET")
-rows = spark.createDataFrame([("001", "a", "2018"), ("002", "b", "2017")], "id string, name string, year string")
-append_hive_partitioned(rows, "people", ["year"])
-append_hive_partitioned(rows.where("id = '001'"), "people", ["year"])
-out = sorted(tuple(r) for r in spark.table("people").collect())
-parts = sorted(r[0] for r in spark.sql("SHOW PARTITIONS people").collect())
+spark.sql("CREATE TABLE exits (station STRING, passages INT) PARTITIONED BY (day STRING) STORED AS PARQUET")
+rows = spark.createDataFrame([("mill", 31, "mon"), ("lake", 12, "tue")], "station string, passages int, day string")
+append_hive_partitioned(rows, "exits", ["day"])
+append_hive_partitioned(rows.where("station = 'mill'"), "exits", ["day"])
+out = sorted(tuple(r) for r in spark.table("exits").collect())
+parts = sorted(r[0] for r in spark.sql("SHOW PARTITIONS exits").collect())
 print(json.dumps({"rows": out, "parts": parts}))
 spark.stop()

@@ -13,48 +13,44 @@ from laneway.sources import files
 
 
 def test_new_users_and_counts(spark):
-    rows = [("d1", u) for u in "abc"] + [("d2", u) for u in "abd"] + [("d3", u) for u in "bef"]
+    rows = [("mon", "p7"), ("tue", "p7"), ("tue", "p9"), ("tue", "p9"), ("wed", "p2")]
     df = spark.createDataFrame(rows, "day string, user string")
-    got = {r.first_day: r.new_users for r in aggregate.new_users_per_day(df, "user", "day").collect()}
-    assert got == {"d1": 3, "d2": 1, "d3": 2}
-    extra = df.union(spark.createDataFrame([("d1", "c"), ("d2", "d")], "day string, user string"))
-    counts = {(r.day, r.user): r["count"] for r in aggregate.count_by_keys(extra, ["day", "user"]).collect()}
-    assert len(counts) == 9 and counts[("d1", "c")] == 2 and counts[("d2", "d")] == 2
+    assert {r.first_day: r.new_users for r in aggregate.new_users_per_day(df, "user", "day").collect()} == {"mon": 1, "tue": 1, "wed": 1}
+    counts = {(r.day, r.user): r["count"] for r in aggregate.count_by_keys(df, ["day", "user"]).collect()}
+    assert counts == {("mon", "p7"): 1, ("tue", "p7"): 1, ("tue", "p9"): 2, ("wed", "p2"): 1}
 
 
 def test_rows_at_group_min_keeps_ties_and_duplicates(spark):
-    df = spark.createDataFrame([(1, 2, 3), (1, 2, 3), (1, 8, 6), (4, 5, 9), (4, 3, 4), (4, 2, 1), (None, 1, 1), (5, None, 1)],
-                               "id int, value int, other int")
-    got = sorted(tuple(r) for r in relational.rows_at_group_min(df, ["id"], "value").collect())
-    assert got == [(1, 2, 3), (1, 2, 3), (4, 2, 1)]
+    df = spark.createDataFrame([("33", 40, "a"), ("33", 11, "b"), ("33", 11, "c"), ("32", 6, "d"), ("32", 6, "d"), (None, 1, "e"), ("31", None, "f")],
+                               "province string, trips int, route string")
+    got = sorted(tuple(r) for r in relational.rows_at_group_min(df, ["province"], "trips").collect())
+    assert got == [("32", 6, "d"), ("32", 6, "d"), ("33", 11, "b"), ("33", 11, "c")]
 
 
 def test_sort_limit_sets_and_membership(spark):
-    df = spark.createDataFrame([(7, 2, 3), (1, 8, 6), (4, 5, 9), (0, None, 0)], "col1 int, col2 int, col3 int")
-    assert [r.col1 for r in relational.sort_rows(df, ["col2"], True).collect()] == [1, 4, 7, 0]
-    assert [r.col1 for r in relational.sort_rows(df, ["col2"], True, nulls_last=False).collect()] == [0, 1, 4, 7]
+    df = spark.createDataFrame([("a", 12), ("b", None), ("c", 950), ("d", 80)], "route string, trips int")
+    assert "".join(r.route for r in relational.sort_rows(df, ["trips"], True).collect()) == "cdab"
+    assert "".join(r.route for r in relational.sort_rows(df, ["trips"], True, nulls_last=False).collect()) == "bcda"
     assert relational.limit_rows(df, 0).columns == df.columns
-    a = spark.createDataFrame([(1,), (2,), (3,), (2,)], "col1 int")
-    b = spark.createDataFrame([(1,), (3,)], "col1 int")
-    assert [r.col1 for r in relational.except_distinct(a, b).collect()] == [2]
-    assert sorted(r.col1 for r in relational.anti_join(a, b, "col1").collect()) == [2, 2]
-    with_null = b.union(spark.createDataFrame([(None,)], "col1 int"))
-    assert relational.anti_join(a, with_null, "col1", null_aware=True).count() == 0
-    assert relational.union_all(a, b).count() == 6
-    people = spark.createDataFrame([("001", 2018), ("002", 2017), ("003", 2019), ("004", 20117)], "id string, year int")
-    years = spark.createDataFrame([(2017,), (2018,), (2018,)], "year int")
-    assert sorted(r.id for r in relational.filter_in(people, "year", [2017, 2018]).collect()) == ["001", "002"]
-    assert sorted(r.id for r in relational.semi_join(people, years, "year").collect()) == ["001", "002"]
+    exits = spark.createDataFrame([("north",), ("mill",), ("mill",), (None,)], "station string")
+    known = spark.createDataFrame([("north",), ("lake",)], "station string")
+    assert {r.station for r in relational.except_distinct(exits, known).collect()} == {"mill", None}
+    assert [r.station for r in relational.anti_join(exits.dropna(), known, "station").collect()] == ["mill", "mill"]
+    assert relational.union_all(exits, known).count() == 6
+    # like SQL's NOT IN: a null in the list lets nothing through, an empty list everything
+    assert relational.anti_join(exits, exits, "station", null_aware=True).count() == 0
+    assert [r.station for r in relational.anti_join(exits, known, "station", null_aware=True).collect()] == ["mill", "mill"]
+    assert relational.anti_join(exits, known.limit(0), "station", null_aware=True).count() == 4
+    assert relational.filter_in(exits, "station", ["mill", "lake"]).count() == 2
+    assert [r.station for r in relational.semi_join(exits, known.union(known), "station").collect()] == ["north"]
 
 
 def test_filters_casts_and_projection(spark):
-    df = spark.createDataFrame([("001", "abc"), ("002", "abc1"), ("003", "1abc"), ("004", None)], "ID string, NAME string")
-    assert [r.ID for r in relational.filter_regex(df, "NAME", "[0-9]").orderBy("ID").collect()] == ["002", "003"]
+    df = spark.createDataFrame([("r1", "Lake exit"), ("r2", "Gate 12"), ("r3", None)], "ID string, NAME string")
+    assert [r.ID for r in relational.filter_regex(df, "NAME", "[0-9]").collect()] == ["r2"]
     assert relational.select_columns(df, ["name", "id"]).columns == ["NAME", "ID"]
-    nums = spark.createDataFrame([tuple(str(i) for i in range(1, 6)), tuple(str(i) for i in range(6, 11)),
-                                  ("x", "1", "2", "3", "4")], "a string, b string, c string, d string, e string")
-    cast = relational.cast_columns(nums, "double").collect()
-    assert list(cast[0]) == [1.0, 2.0, 3.0, 4.0, 5.0] and cast[2].a is None
+    weights = spark.createDataFrame([("17500", "2"), ("heavy", "6")], "kg string, axles string")
+    assert [tuple(r) for r in relational.cast_columns(weights, "double").collect()] == [(17500.0, 2.0), (None, 6.0)]
     digits = spark.createDataFrame([("1888000000",), ("1234567890",), ("8080800000",)], "v string")
     assert [r.v for r in relational.filter_char_count(digits, "v", "8", 3).collect()] == ["1888000000", "8080800000"]
     from decimal import Decimal
@@ -65,11 +61,9 @@ def test_filters_casts_and_projection(spark):
 
 
 def test_pairs_words_and_describe(spark):
-    df = spark.createDataFrame([("A;B;C;D;B;D;C",), ("B;D;A;E;D;C",), ("A;B",), ("A",)], "value string")
-    toks = df.select(F.split("value", ";").alias("t"))
-    got = {(r.first_token, r.second_token): r.pairs for r in aggregate.adjacent_pair_count(toks, "t").collect()}
-    assert got == {("A", "B"): 2, ("B", "D"): 2, ("D", "C"): 2, ("B", "C"): 1, ("C", "D"): 1, ("D", "B"): 1,
-                   ("D", "A"): 1, ("A", "E"): 1, ("E", "D"): 1}
+    stops = spark.createDataFrame([(["mill", "lake", "mill", "lake"],), (["lake", "lake"],), (["north"],)], "stops array<string>")
+    got = {(r.first_token, r.second_token): r.pairs for r in aggregate.adjacent_pair_count(stops, "stops").collect()}
+    assert got == {("mill", "lake"): 2, ("lake", "mill"): 1, ("lake", "lake"): 1}
     stats = {r.column_name: r for r in aggregate.describe_columns(
         spark.createDataFrame([(1, 2.0), (3, None)], "a int, b double"), ["a", "b"]).collect()}
     assert stats["a"].n == 2 and stats["a"].mean == 2.0 and stats["b"].n == 1 and stats["b"].stddev is None
@@ -80,19 +74,24 @@ def test_frame_extrema_and_top_k(spark):
     rows = sorted(window.frame_extrema(days, "d").collect(), key=lambda r: r.d, reverse=True)
     assert [str(r.frame_min) for r in rows] == ["2024-03-04", "2024-03-03", "2024-03-02", "2024-03-01", "2024-03-01", "2024-03-01"]
     assert all(r.frame_max == r.d for r in rows)
-    scores = spark.createDataFrame([("c1", s) for s in (100, 99, 91, 70, 100)] + [("c2", s) for s in (100, 98, 97, 1)],
-                                   "cls string, score int")
-    top = window.top_k_per_group(scores, ["cls"], "score", 3)
-    assert sorted((r.cls, r.score) for r in top.collect()) == [("c1", 99), ("c1", 100), ("c1", 100), ("c2", 97), ("c2", 98), ("c2", 100)]
-    assert [r.score for r in window.top_k(scores, "score", 2, True).orderBy("rank").collect()] == [100, 100]
+    trips = spark.createDataFrame([("33", 7), ("33", 52), ("33", 52), ("31", 4)], "province string, trips int")
+    top = window.top_k_per_group(trips, ["province"], "trips", 2)
+    assert sorted((r.province, r.trips) for r in top.collect()) == [("31", 4), ("33", 52), ("33", 52)]
+    assert [r.trips for r in window.top_k(trips, "trips", 3, True).orderBy("rank").collect()] == [52, 52, 7]
+
+
+def test_positions_in_a_total_order_have_no_gaps(spark):
+    rows = spark.range(200_000).select("id", F.pmod(F.xxhash64("id"), F.lit(5000)).alias("trips"), F.repeat(F.lit("x"), 50).alias("name"))
+    placed = window.global_position(rows.repartition(12), [F.col("trips").desc(), F.col("id").asc()]).select("position", "trips")
+    found = placed.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(found) == (200_000, 1, 200_000)
 
 
 def test_maps_and_json(spark):
-    df = spark.createDataFrame([({"key1": 1, "key2": 3, "key3": 5}, {"key2": 4, "key3": 6, "key5": 10})],
-                               "l map<string,int>, r map<string,int>")
+    df = spark.createDataFrame([({"truck": 8, "car": 20}, {"car": 5, "bus": 1})], "l map<string,int>, r map<string,int>")
     r = df.select(coll.add_maps("l", "r").alias("s"), coll.overlay_maps("l", "r").alias("o")).first()
-    assert r.s == {"key1": 1, "key2": 7, "key3": 11, "key5": 10}
-    assert r.o == {"key1": 1, "key2": 4, "key3": 6, "key5": 10}
+    assert r.s == {"truck": 8, "car": 25, "bus": 1}
+    assert r.o == {"truck": 8, "car": 5, "bus": 1}
     # made-up event properties for the test
     js = spark.createDataFrame([('{"k": 1, "m": {"x": 2}}',), ('{"k": 2}',), ("{broken",), (None,)], "p string")
     prof = {r.key: r.records for r in cols.json_key_profile(js, "p").collect()}

@@ -9,14 +9,13 @@ from laneway.sinks import warehouse
 
 
 def test_overwrite_partitions_keeps_untouched_partitions(spark):
-    name = unique_name("people")
-    first = spark.createDataFrame([("001", "a", 20, "2018"), ("002", "b", 30, "2017")],
-                                  "id string, name string, age int, year string")
-    warehouse.save_table(first, name, partition_by=["year"])
+    name = unique_name("exits")
+    first = spark.createDataFrame([("mill", 31, "mon"), ("lake", 12, "tue")], "station string, passages int, day string")
+    warehouse.save_table(first, name, partition_by=["day"])
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    warehouse.overwrite_partitions(spark.createDataFrame([("011", "c", 40, "2018")], first.schema), name)
+    warehouse.overwrite_partitions(spark.createDataFrame([("north", 7, "mon")], first.schema), name)
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
-    assert sorted(r.id for r in spark.table(name).collect()) == ["002", "011"]
+    assert sorted(r.station for r in spark.table(name).collect()) == ["lake", "north"]
 
 
 def test_insert_select_is_positional_and_append_aligned_by_name(spark):
@@ -25,16 +24,16 @@ def test_insert_select_is_positional_and_append_aligned_by_name(spark):
     warehouse.insert_select(df.selectExpr("a AS first", "b AS second"), name, "p STRING, q INT")
     assert [tuple(r) for r in spark.table(name).collect()] == [("x", 1)]
     target = unique_name("aligned")
-    spark.sql(f"CREATE TABLE {target} (ID INT, TEXT_NAME STRING, AGE INT, ADD STRING, IDD INT) USING parquet")
-    warehouse.append_aligned(spark.createDataFrame([(1, "n", 3, 4)], "idd int, text_name string, age int, id int"), target)
-    assert [tuple(r) for r in spark.table(target).collect()] == [(4, "n", 3, None, 1)]
+    spark.sql(f"CREATE TABLE {target} (ROUTE BIGINT, REMARK STRING, TRIPS INT) USING parquet")
+    warehouse.append_aligned(spark.createDataFrame([(25, 7)], "trips int, route long"), target)
+    assert [tuple(r) for r in spark.table(target).collect()] == [(7, None, 25)]
     with pytest.raises(ValueError):
         warehouse.append_aligned(spark.createDataFrame([(1,)], "nope int"), target)
 
 
 def test_text_sink_bzip2_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="bz-"), "out")
-    rows = [("",), ("第一行",), ("tail  ",)]
+    rows = [("",), ("第一行",), ("tail  ",), ("one\rtwo\r",)]
     file_sinks.write_text(spark.createDataFrame(rows, "value string").coalesce(1), path, compression="bzip2")
     assert any(f.endswith(".bz2") for f in os.listdir(path))
-    assert [r.value for r in spark.read.text(path).collect()] == ["", "第一行", "tail  "]
+    assert [r.value for r in spark.read.option("lineSep", "\n").text(path).collect()] == [r[0] for r in rows]
