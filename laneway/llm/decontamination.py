@@ -84,7 +84,7 @@ class Items:
 
     @classmethod
     def build(cls, ids: list, contents: list, tile: int, coverage: float) -> Items:
-        parts = [(*_word_runs(texts, tile), texts.first_row) for texts in text.slices(pa.array(contents, pa.string()), PIECE)]
+        parts = [(*_word_runs(texts, tile), texts.first_row) for texts in text.slices(pa.array(contents or [""], pa.string()), PIECE)]
         runs, items, places = (np.concatenate(x) for x in ([p[0] for p in parts], [p[1] + p[4] for p in parts], [p[2] for p in parts]))
         order = np.argsort(runs, kind="stable")
         return cls(ids, np.concatenate([p[3] for p in parts]), runs[order], items[order], places[order], tile, coverage)

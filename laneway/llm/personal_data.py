@@ -135,6 +135,9 @@ class _Marked:
                     if key in seen:
                         far.append((seen[key], n))
                     seen[key] = n
+        for i, j in [*far, *reversed(far)]:  # other mentions of a credential are credentials, whatever stands before them
+            if {self.labels[i], self.labels[j]} == {0, 5}:
+                self.labels[[i, j]] = 5
         self.near, self.far = (np.array(sorted(set(x)), np.int64).reshape(-1, 2) for x in (near, far))
 
 

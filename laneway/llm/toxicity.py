@@ -118,10 +118,11 @@ class Neighbours:
     @classmethod
     def build(cls, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray, stands_for: np.ndarray) -> Neighbours:
         some = np.flatnonzero(vectors.any(axis=1))
-        some = some[np.lexsort((ids[some], vectors[some].argmax(axis=1)))]  # alike examples share blocks
+        if len(some):
+            some = some[np.lexsort((ids[some], vectors[some].argmax(axis=1)))]  # alike examples share blocks
         vectors = vectors[some]
         highest = [vectors[at: at + BLOCK].max(axis=0) for at in range(0, len(some), BLOCK)]
-        return cls(idf, ids[some], toxic[some], vectors, np.array(highest, np.float32).reshape(-1, len(idf)), stands_for)
+        return cls(idf, ids[some], toxic[some], vectors, np.array(highest, np.float32).reshape(len(highest), len(idf)), stands_for)
 
     def nearest(self, queries: np.ndarray, besides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and places of the nearest examples of each query, nearest first; ``besides``: one place each to leave out."""
