@@ -160,7 +160,7 @@ def fit_field(docs: DataFrame, sample: int = SAMPLE, steps: int = 300) -> tuple[
     """Weights of each feature and label, and of each pair of labels for neighbouring and for repeated words."""
     chosen = docs.select("text").mapInArrow(_sample, "place long, label long, near long, far long, features array<int>").orderBy("place", "features", "label").limit(sample).toPandas()
     labels, count = chosen.label.to_numpy(np.int64), len(KINDS) + 1
-    weights = np.zeros((_FEATURES + 1, count))
+    weights = np.zeros((_FEATURES + 1, count), np.float32)
     pairs = np.zeros((2, count, count))
     if not len(chosen):
         weights[:, 0] = 1.0
@@ -169,7 +169,7 @@ def fit_field(docs: DataFrame, sample: int = SAMPLE, steps: int = 300) -> tuple[
     x = np.zeros((len(alike), _FEATURES + 1), np.float32)
     np.put_along_axis(x, alike[:, 1:], 1, axis=1)
     x[:, _FEATURES] = 0
-    truth, share = np.eye(count)[alike[:, 0]], (numbers / numbers.sum())[:, None]
+    truth, share = np.eye(count, dtype=np.float32)[alike[:, 0]], (numbers / numbers.sum())[:, None].astype(np.float32)
     speed = np.zeros_like(weights)
     for _ in range(steps):
         scores = x @ weights
