@@ -61,7 +61,8 @@ def export_routes_csv(spark: SparkSession, data_dir: str, target: str | None = N
     schema = ", ".join(f"{f.name} string" for f in ROUTE_FREQ.fields)
     return (spark.read.schema(schema).option("header", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "").csv(path))
+            .option("multiLine", True).option("lineSep", "\n").option("escape", "\"")
+            .option("emptyValue", "").option("nullValue", "\0").csv(path))
 
 
 def unescape_comment_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:
-    """Header-less (by default) CSV; values with separators, quotes or edge spaces are quoted."""
+    """Header-less (by default) CSV; values with separators, quotes or line ends are quoted, null is blank."""
     (df.write.mode(mode)
      .option("header", header)
-     .option("quoteAll", False)
+     .option("escape", "\"")
+     .option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "\"\"")
