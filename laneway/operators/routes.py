@@ -58,16 +58,21 @@ def route_overlap(df: DataFrame, paths: str, path_index: str = "path_index", sha
     """One row per alternative of the point arrays in ``paths`` (the alternatives of one response): its
     0-based ``path_index`` and ``share``, the fraction of its points that occur in every alternative.
 
-    The common points are folded once per response row and carried through the explode, so each
-    point is tested against a ready array rather than refolding the alternatives.
+    Points are compared as text: Spark intersects arrays of strings by hashing, so the work grows with the number
+    of points, while arrays of structs are compared pair by pair.
     """
-    pts = F.col(paths)
-    rest = F.slice(pts, 2, F.greatest(F.size(pts) - 1, F.lit(0)))
+    keys = F.transform(paths, lambda path: F.transform(path, lambda p: F.concat_ws(
+        ",", (p["lng"] + F.lit(0.0)).cast("string"), (p["lat"] + F.lit(0.0)).cast("string"))))
     others = [c for c in df.columns if c != paths]
-    with_common = df.withColumn("__common", F.aggregate(rest, pts[0], lambda acc, p: F.array_intersect(acc, p)))
-    exploded = with_common.select(*others, "__common", F.posexplode(pts).alias(path_index, "__p"))
-    frac = F.size(F.filter("__p", lambda x: F.array_contains(F.col("__common"), x))) / F.size("__p")
-    return exploded.select(*others, F.col(path_index).cast("int"), frac.alias(share))
+    pts = F.col("__keys")
+    rest = F.slice(pts, 2, F.greatest(F.size(pts) - 1, F.lit(0)))
+    keyed = compute_once(df.select(*others, keys.alias("__keys")), {
+        "__common": F.aggregate(rest, F.array_distinct(F.get(pts, F.lit(0))), lambda acc, p: F.array_intersect(acc, p))})
+    exploded = keyed.select(*others, "__common", F.posexplode(pts).alias(path_index, "__p"))
+    # Only where a path writes one point in two ways must its points be looked up one by one.
+    common = F.when(F.size(F.array_distinct("__p")) == F.size("__p"), F.size(F.array_intersect("__p", "__common"))) \
+        .otherwise(F.size(F.filter("__p", lambda x: F.array_contains("__common", x))))
+    return exploded.select(*others, F.col(path_index).cast("int"), (common / F.size("__p")).alias(share))
 
 
 def _cell_sizes(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
@@ -90,7 +95,8 @@ def places_near_routes(points: DataFrame, places: DataFrame, radius_m: float = 1
     places = places.where(F.col("place_lng").isNotNull() & F.col("place_lat").isNotNull())
     max_lat = places.agg(F.max(F.abs("place_lat"))).first()[0] or 0.0
     lat_deg, lng_deg = _cell_sizes(radius_m, float(max_lat))
-    n_lng = max(1, int(math.ceil(360.0 / lng_deg)))
+    n_lng = max(1, int(360.0 / lng_deg))  # whole cells, so that the one beside longitude 180 is as wide as the others
+    lng_deg = 360.0 / n_lng
 
     def lat_cell(c):
         return F.floor(F.col(c) / lat_deg).cast("long")

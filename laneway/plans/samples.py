@@ -13,6 +13,7 @@ from laneway.ml import models
 from laneway.ml.features import WoeEncoder, fit_woe_maps, sparse_dimension_stats, split_by_key
 from laneway.ml.regression import coefficient_table, fit_least_squares, linear_prediction, regression_metrics
 from laneway.session import scratch_dir
+from laneway.sources.files import scan_libsvm
 from laneway.sources.samples import data_set, parse_labeled_vectors, parse_sparse_records, to_feature_vector
 
 KEY = ["source", "line_no"]
@@ -172,6 +173,13 @@ def fee_glm(spark: SparkSession, data_dir: str, reg: float = 0.3, max_iter: int
                      F.lit(float(s.aic)).alias("aic"))
 
 
+def fee_glm_residuals(spark: SparkSession, data_dir: str, reg: float = 0.3, max_iter: int = 10) -> DataFrame:
+    """What the model of ``fee_glm`` predicts for each fee sample, and how far the fee is from it."""
+    rows, _ = _fee_vectors(spark, data_dir)
+    predicted = models.fit_glm(rows, "gaussian", "identity", reg, max_iter).transform(rows)
+    return predicted.select(*KEY, "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual"))
+
+
 def vclass_logistic(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """Ten-class multinomial logistic regression (no intercept, no penalty) on a 60/40 seeded split;
     predictions and their probability for the held-out rows."""
@@ -223,6 +231,22 @@ def axle_kmeans(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, m
     return assigned.join(F.broadcast(centres), "cluster").select(*KEY, "cluster", "centre")
 
 
+def cluster_libsvm_samples(spark: SparkSession, path: str, k: int = 2, seed: int = 1, max_iter: int = 20) -> DataFrame:
+    """Cluster the samples of the LIBSVM files at ``path`` on scaled features: centre, size and cost of each cluster.
+
+    The cost is the sum of squared distances to the centre.
+    """
+    _, scaled = models.scale_features(scan_libsvm(spark, path), "features")
+    model = models.fit_kmeans(scaled, k, seed, max_iter, features="scaled_vec")
+    centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+                                    "cluster int, centre array<double>")
+    squares = F.zip_with(vector_to_array("scaled_vec"), "centre", lambda x, c: (x - c) * (x - c))
+    sizes = model.transform(scaled).join(F.broadcast(centres), "cluster").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("cost"))
+    return centres.join(sizes, "cluster", "left").select(
+        "cluster", "centre", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("cost", F.lit(0.0)).alias("cost"))
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the vehicle pipeline on all rows, save it, load it back and score every row with both."""
     rows = dense_rows(spark, data_dir)

@@ -6,6 +6,10 @@ msg_offset) identifies a message and re-read copies of a message must count once
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,10 +45,17 @@ def new_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.new_users_per_day(day_user_ids(visit_log(spark, data_dir)), "user_id", "day")
 
 
-def count_visits_by_day_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages per (day, user id)."""
-    return (day_user_messages(visit_log(spark, data_dir))
-            .groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("visits")))
+def count_visits_by_day_user(spark: SparkSession, data_dir: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Distinct messages per (day, user id), of all days or the given ones.
+
+    Days are chosen by ranges of ``msg_ts``, so the log is filtered where it is read.
+    """
+    log = visit_log(spark, data_dir)
+    if days is not None:
+        log = log.where(reduce(or_, (
+            (F.col("msg_ts") >= F.lit(day).cast("timestamp_ntz"))
+            & (F.col("msg_ts") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")) for day in days), F.lit(False)))
+    return day_user_messages(log).groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def distinct_day_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +76,21 @@ def daily_active_and_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("cumulative_users", F.sum("new_users").over(running)))
 
 
+def new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users first seen on each day, how many are seen again each number of days later.
+
+    The days of a user form one array with at most one entry for each calendar day of the log; it is collected
+    within each task before the only shuffle of user ids.
+    """
+    users = day_user_ids(visit_log(spark, data_dir)).groupBy("user_id").agg(
+        F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    seen = users.select("first_day", F.explode("days").alias("day"))
+    counts = seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("users"))
+    all_users = F.max("users").over(Window.partitionBy("first_day"))  # all are seen on day 0
+    return counts.select("first_day", "days_later", "users", (F.col("users") / all_users).alias("retained_share"))
+
+
 def approx_daily_unique_users(spark: SparkSession, data_dir: str, rsd: float = 0.01,
                               exact_below: int = 200) -> DataFrame:
     """Distinct users per day estimated with HyperLogLog++; days with few users are counted exactly.
@@ -154,6 +180,14 @@ SELECT day, user_id, COUNT(DISTINCT (topic, kafka_partition, msg_offset)) AS vis
 FROM ({_IDS_SQL}) GROUP BY day, user_id
 """
 
+NEW_USER_RETENTION_SQL = f"""
+WITH ids AS (SELECT DISTINCT day, user_id FROM ({_IDS_SQL})),
+firsts AS (SELECT user_id, MIN(day) AS first_day FROM ids GROUP BY user_id),
+sizes AS (SELECT first_day, COUNT(*) AS n FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INT) AS days_later, COUNT(*) AS users, COUNT(*) / any_value(n) AS retained_share
+FROM ids JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day
+"""
+
 DISTINCT_DAY_USERS_SQL = f"SELECT DISTINCT day, user_id FROM ({_IDS_SQL})"
 
 DAILY_ACTIVE_AND_NEW_USERS_SQL = f"""

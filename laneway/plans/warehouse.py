@@ -34,8 +34,7 @@ def partitioned_append_visits(spark: SparkSession, data_dir: str, table: str | N
 
 def reload_day_partitions(spark: SparkSession, data_dir: str, table: str, days: Sequence[str]) -> DataFrame:
     """Recompute the visit counts of the given days and overwrite only those day partitions of ``table``."""
-    fresh = visits.count_visits_by_day_user(spark, data_dir).where(
-        F.col("day").isin([F.lit(d).cast("date") for d in days]))
+    fresh = visits.count_visits_by_day_user(spark, data_dir, days)
     # insertInto matches by position: the partition column goes last, as in the table.
     warehouse.overwrite_partitions(fresh.select("user_id", "visits", "day"), table)
     return spark.table(table).select("day", "user_id", "visits")

@@ -7,10 +7,15 @@ elements whose direct ``polyline`` child is ``lng,lat;lng,lat;...``. Polylines n
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from laneway.operators.layout import compute_once
+from laneway.operators.layout import compute_once, materialize
 
 RESPONSE_SCHEMA = (
     "status STRING, "
@@ -58,20 +63,27 @@ def latest_successful(responses: DataFrame, key: str = "trip_id", time_col: str
     return latest.select(key, "__l.*")
 
 
-def fetch_directions(trips: DataFrame, fetch, origin: str = "origin", destination: str = "destination") -> DataFrame:
-    """Fetch a direction response for each (origin, destination) with a user-supplied ``fetch(origin,
-    destination) -> xml`` and keep it in a ``response_xml`` column (never a shared local file).
+def fetch_directions(trips: DataFrame, open_fetcher: Callable[[], Callable[[str, str], str | None]],
+                     origin: str = "origin", destination: str = "destination") -> DataFrame:
+    """Fetch a direction response for each row and keep it beside the row, in a ``response_xml`` column.
 
-    The calls run inside tasks over pandas batches, so they spread over the cluster with the rows.
+    ``open_fetcher`` is called once for each task and returns a function of (origin, destination), each "lng,lat",
+    which returns the response's XML; so one connection serves many rows. A request that raises an exception leaves a null
+    response, and the others go on. The result is kept in the session's checkpoint folder, so that later
+    steps do not ask again.
     """
-    import pandas as pd
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fetch = open_fetcher()
 
-    schema = trips.schema.simpleString()[len("struct<"):-1] + ",response_xml:string"
+        def attempt(start: str, end: str) -> str | None:
+            try:
+                return fetch(start, end)
+            except Exception as error:
+                logging.getLogger(__name__).warning("no directions from %s to %s: %s", start, end, error)
+                return None
 
-    def run(batches):
-        for b in batches:
-            b = b.copy()
-            b["response_xml"] = [fetch(o, d) for o, d in zip(b[origin], b[destination])]
-            yield b
+        for rows in batches:
+            yield rows.assign(response_xml=[attempt(o, d) for o, d in zip(rows[origin], rows[destination])])
 
-    return trips.mapInPandas(run, f"struct<{schema}>")
+    schema = T.StructType([*trips.schema.fields, T.StructField("response_xml", T.StringType())])
+    return materialize(trips.mapInPandas(run, schema), checkpoint=True)

@@ -75,12 +75,11 @@ def parse_labeled_vectors(df: DataFrame, line_col: str = "line", n_features: int
                       F.when(F.col("valid"), feats).alias("features"))
 
 
-def to_feature_vector(width: Column | int, indices: str = "indices", values: str = "values") -> Column:
-    """An ML vector of the data set width from 0-based index and value arrays; absent entries are 0."""
-    w = F.lit(width) if isinstance(width, int) else width
-    def entry(i):
-        pos = F.array_position(F.col(indices), i).cast("int")
-        return F.coalesce(F.when(pos > 0, F.element_at(F.col(values), pos)), F.lit(0.0))
-
-    dense = F.transform(F.sequence(F.lit(0), w - 1), entry)
-    return array_to_vector(dense)
+def to_feature_vector(width: int, indices: str = "indices", values: str = "values") -> Column:
+    """An ML vector of the data set width from ascending 0-based index and value arrays; absent entries are 0."""
+    i = F.col(indices)
+    before = F.concat(F.array(F.lit(-1)), i)  # each entry's predecessor; the last one starts the tail
+    filled = F.zip_with(F.zip_with(i, F.slice(before, 1, F.size(i)), lambda own, last: own - last - 1), F.col(values),
+                        lambda gap, value: F.concat(F.array_repeat(F.lit(0.0), gap), F.array(value)))
+    tail = F.array_repeat(F.lit(0.0), F.lit(width - 1) - F.element_at(before, -1))
+    return array_to_vector(F.concat(F.flatten(filled), tail))

@@ -8,6 +8,9 @@ ORACLES = {
     "rejected_change_records": changes.REJECTED_CHANGE_RECORDS_SQL,
     "change_field_profile": changes.CHANGE_FIELD_PROFILE_SQL,
     "current_account_state": changes.CURRENT_ACCOUNT_STATE_SQL,
+    "account_history": changes.ACCOUNT_HISTORY_SQL,
+    "change_audit_trail": changes.CHANGE_AUDIT_TRAIL_SQL,
+    "current_cards_with_accounts": changes.CURRENT_CARDS_WITH_ACCOUNTS_SQL,
     "card_issue_dates": changes.CARD_ISSUE_DATES_SQL,
     "overlay_account_images": changes.OVERLAY_ACCOUNT_IMAGES_SQL,
 }
@@ -48,3 +51,16 @@ def test_overlay_and_cards(spark, sf_mid):
         assert r.changed_fields == sorted(r.changed_fields)
     cards = changes.card_issue_dates(spark, sf_mid).collect()
     assert cards and any(c.issued_on is not None for c in cards)
+
+
+def test_audit_trail_with_own_comparison(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from laneway.functions.collections import differing_entries
+
+    def balances_only(before, after):
+        return F.filter(differing_entries(before, after), lambda e: e["field"] == "BALANCE")
+
+    all_changes = changes.change_audit_trail(spark, sf_small)
+    got = changes.change_audit_trail(spark, sf_small, compare=balances_only)
+    assert got.count() == all_changes.where("field = 'BALANCE'").count() > 0

@@ -102,3 +102,42 @@ def test_tokenize_steps(spark, sf_mid):
     rows = paths.tokenize_step_instructions(spark, sf_mid).collect()
     assert rows and all(all(t == t.lower() for t in r.word_tokens) for r in rows)
     assert all("" not in r.word_tokens for r in rows)
+
+
+def test_areas_per_line_and_lines_per_area(spark, sf_mid):
+    with_sa = paths.route_lines_with_service_areas(spark, sf_mid).collect()
+    counts = paths.route_line_service_area_counts(spark, sf_mid).collect()
+    assert sorted((r.lineId, r.n_service_areas) for r in counts) == \
+        sorted((r.lineId, len(r.serviceIds.split(";")) if r.serviceIds else 0) for r in with_sa)
+    assert any(r.n_service_areas for r in counts)
+
+    trips = {r.id: r.trips for r in spark.read.parquet(f"{sf_mid}/route_freq.parquet").collect()}
+    lines = {}
+    for r in with_sa:
+        lines.setdefault((r.lineId, r.points), set()).update(r.serviceIds.split(";"))
+    want = {}
+    points = {r.id: ";".join(r["__pts"]) for r in paths.line_points(spark, sf_mid).collect()}
+    for r in counts:
+        for area in lines[(r.lineId, points[r.id])] - {""}:
+            want.setdefault(int(area), set()).add(r.id)
+    traffic = paths.service_area_traffic(spark, sf_mid).collect()
+    located = spark.read.parquet(f"{sf_mid}/service_areas.parquet").where("lng is not null and lat is not null").count()
+    assert len(traffic) == located
+    assert {r.service_area_id: (r.routes, r.trips) for r in traffic if r.routes} == \
+        {area: (len(ids), sum(trips[i] for i in ids)) for area, ids in want.items()}
+
+
+def test_places_across_longitude_180(spark):
+    from laneway.operators.routes import places_near_routes
+    points = spark.createDataFrame([(1, 179.98, 10.0), (2, -179.98, 10.0), (3, 0.0, 10.0)], "id int, lng double, lat double")
+    places = spark.createDataFrame([(7, 179.97, 10.0), (8, -179.97, 10.0)], "place_id int, place_lng double, place_lat double")
+    for radius in (6_000.0, 10_000.0, 47_000.0):
+        got = {(r.id, r.place_id) for r in places_near_routes(points, places, radius).collect()}
+        assert got == {(1, 7), (1, 8), (2, 7), (2, 8)}
+
+
+def test_overlap_of_points_written_in_two_ways(spark):
+    from laneway.operators.routes import route_overlap
+    paths_ = [[(1.0, 2.0), (1.0, 2.0), (3.0, 4.0), (5.0, 6.0)], [(5.0, 6.0), (1.0, 2.0)]]
+    df = spark.createDataFrame([(1, paths_)], "id int, paths array<array<struct<lng:double,lat:double>>>")
+    assert {r.path_index: r.share for r in route_overlap(df, "paths").collect()} == {0: 0.75, 1: 1.0}

@@ -1,4 +1,5 @@
 import re
+import statistics
 
 import numpy as np
 import pytest
@@ -156,3 +157,33 @@ def test_woe_encoder(spark):
         WoeEncoder(inputCols=["c"], outputCols=["c"], maps=[{"a": 0.5}]).transform(df)
     with pytest.raises(ValueError):
         WoeEncoder(inputCols=["x"], outputCols=["w"], maps=[{"a": 0.5}]).transform(df)
+
+
+def test_glm_residuals(spark, sf_small):
+    rows = samples.fee_glm_residuals(spark, sf_small).collect()
+    labels = [r.label for r in rows]
+    assert abs(sum(r.residual for r in rows)) <= 1e-6 * sum(map(abs, labels))
+    squares, mean = sum(r.residual ** 2 for r in rows), sum(labels) / len(labels)
+    least = samples.fee_regression_metrics(spark, sf_small).first()
+    assert least.rmse ** 2 * least.n * (1 - 1e-6) <= squares <= sum((x - mean) ** 2 for x in labels) * (1 + 1e-6)
+
+
+def test_cluster_libsvm_samples(spark, tmp_path):
+    rows = [(0.0, 0.0), (0.1, 0.0), (9.0, 5.0), (9.1, 5.0), (9.2, 5.0)]
+    lines = [f"1 1:{x} 3:{y}" for x, y in rows]
+    (tmp_path / "a.txt").write_text("\n".join(lines[:2]) + "\n")
+    (tmp_path / "b.txt").write_text("\n".join(lines[2:]) + "\n")
+    got = sorted(samples.cluster_libsvm_samples(spark, str(tmp_path)).collect(), key=lambda r: r.n_rows)
+    deviations = [statistics.stdev(column) for column in zip(*rows)]
+    for cluster, members in zip(got, (rows[:2], rows[2:])):
+        scaled = [(x / deviations[0], 0.0, y / deviations[1]) for x, y in members]
+        centre = [statistics.mean(column) for column in zip(*scaled)]
+        assert cluster.centre == pytest.approx(centre) and cluster.n_rows == len(members)
+        assert cluster.cost == pytest.approx(sum((a - b) ** 2 for p in scaled for a, b in zip(p, centre)))
+
+
+def test_feature_vectors(spark):
+    from laneway.sources.samples import to_feature_vector
+    df = spark.createDataFrame([([1, 3], [5.0, 7.0]), ([], []), ([0, 4], [1.0, 2.0])], "indices array<int>, values array<double>")
+    assert [r[0].toArray().tolist() for r in df.select(to_feature_vector(5)).collect()] == \
+        [[0.0, 5.0, 0.0, 7.0, 0.0], [0.0] * 5, [1.0, 0.0, 0.0, 0.0, 2.0]]

@@ -8,6 +8,7 @@ ORACLES = {
     "count_visits_by_day_user": visits.VISITS_BY_DAY_USER_SQL,
     "distinct_day_users": visits.DISTINCT_DAY_USERS_SQL,
     "daily_active_and_new_users": visits.DAILY_ACTIVE_AND_NEW_USERS_SQL,
+    "new_user_retention": visits.NEW_USER_RETENTION_SQL,
     "visit_word_count": visits.VISIT_WORD_COUNT_SQL,
     "adjacent_user_pairs": visits.ADJACENT_USER_PAIRS_SQL,
     "lucky_user_ids": visits.LUCKY_USER_IDS_SQL,

@@ -45,3 +45,9 @@ def test_scalar_functions(spark, sf_small):
         assert r.en_name_length == len(r.en_raw_name)
         assert r.ex_name_length == (None if r.ex_raw_name is None else len(r.ex_raw_name))
         assert r.is_busy == (r.trips >= 100)
+
+
+def test_day_reload_filters_the_log_where_it_is_read(spark, sf_small):
+    from laneway.plans import visits
+    plan = visits.count_visits_by_day_user(spark, sf_small, ["2024-03-10"])._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "GreaterThanOrEqual(msg_ts,2024-03-10T00:00)" in plan
