@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneway.session import ensure_checkpoint_dir, shared_root
+from laneway.session import ensure_checkpoint_dir, scratch_dir, shared_root
 
 
 def rebalance(df: DataFrame, n: int, shuffle: bool = True, keys: Sequence[str] | None = None) -> DataFrame:
@@ -39,6 +39,17 @@ def materialize(df: DataFrame, checkpoint: bool = False,
     return df.persist(level)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet to the folder that all executors share, and read it back.
+
+    Later steps neither recompute it nor depend on the executors that made it. The planner also knows the exact size of
+    what it reads, which decides whether a join may broadcast it.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def compute_once(df: DataFrame, columns: dict) -> DataFrame:
     """Add costly derived columns so that each is evaluated once per row.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.functions.collections import add_maps
 from laneway.operators import aggregate
+from laneway.operators.layout import staged
 from laneway.session import scratch_dir, unique_name
 from laneway.sinks import files as file_sinks
 from laneway.sinks import warehouse
@@ -170,18 +171,24 @@ def first_lines(lines: DataFrame, n: int) -> DataFrame:
 
 
 def skip_leading_lines(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Drop the first n lines of each report file by position; later equal lines stay."""
+    """Drop the first n lines of each report file by position; later equal lines stay.
+
+    The cuts, one row per file, are measured before the join, so the planner can broadcast them and leave the lines in place.
+    """
     lines = report_lines(spark, data_dir)
-    cut = first_lines(lines, n).groupBy("file_name").agg(F.max("line_no").alias("__cut"))
+    cut = staged(first_lines(lines.select("file_name", "line_no"), n).groupBy("file_name").agg(F.max("line_no").alias("__cut")), "line-cuts")
     return (lines.join(cut, "file_name", "left")
             .where(F.col("__cut").isNull() | (F.col("line_no") > F.col("__cut")))
             .select("file_name", "line_no", "line"))
 
 
 def drop_repeated_headers(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Drop every line equal to one of the first n lines of its file, wherever it occurs."""
+    """Drop every line equal to one of the first n lines of its file, wherever it occurs.
+
+    Those lines, at most n per file, are measured before the join, as in ``skip_leading_lines``.
+    """
     lines = report_lines(spark, data_dir)
-    header_set = first_lines(lines, n).select("file_name", "line").distinct()
+    header_set = staged(first_lines(lines, n).select("file_name", "line").distinct(), "header-lines")
     return lines.join(header_set, ["file_name", "line"], "left_anti").select("file_name", "line_no", "line")
 
 

@@ -59,6 +59,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, as Spark reports the paths of files."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def _on_local_disk(spark: SparkSession, path: str) -> bool:
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(hadoop).getUri().getScheme() == "file"

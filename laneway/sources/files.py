@@ -18,6 +18,23 @@ def scan_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ","
     return spark.read.option("header", header).option("sep", sep).option("inferSchema", False).csv(path)
 
 
+def scan_named_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """CSV files that each start with a header of exactly these names, in an order of their own; all columns are strings.
+
+    Values come back exactly, line ends and outer spaces included; a blank value is an empty string. Files are
+    read whole, one task each, since quoted values may hold line ends. A row that consists of the names is a header.
+    """
+    cells = [f"c{i}" for i in range(len(names))]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in cells)).option("header", False).option("multiLine", True)
+            .option("escape", "\"").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", "").option("nullValue", "\0").csv(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("row")))
+    is_header = F.array_sort("row") == F.array_sort(F.array(*map(F.lit, names)))
+    headers = rows.where(is_header).groupBy("file").agg(F.any_value("row").alias("header"))
+    return rows.where(~is_header).join(headers, "file").select(
+        *[F.get("row", F.array_position("header", F.lit(name)).cast("int") - 1).alias(name) for name in names])
+
+
 def scan_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """JSON lines, bound by name to ``schema`` when given (inferred otherwise)."""
     reader = spark.read

@@ -7,14 +7,16 @@ in. Records are the lines with exactly ``n_fields`` tokens that are not a copy o
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneway.functions.text import field_tokens
 from laneway.operators.layout import compute_once
-from laneway.session import enable_legacy_charsets
+from laneway.session import enable_legacy_charsets, qualified_path
 
 
 def decode_lines(lines: DataFrame, charset: str = "GBK", binary_col: str = "line",
@@ -36,6 +38,29 @@ def decode_and_tokenize(lines: DataFrame, charset: str = "GBK", binary_col: str
     return compute_once(with_text, {"tokens": field_tokens("text")})
 
 
+def scan_report_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """The raw lines of the gzipped reports at ``paths`` as (file_name, line_no, line).
+
+    ``file_name`` is the path below ``folder``. ``line_no`` rises along each file but has gaps. Only a line feed ends a
+    line.
+    """
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # a plus sign means itself in paths
+    root = qualified_path(spark, folder).rstrip("/") + "/"
+    escaped = [re.sub(r"([\\[\]{}*?])", r"\\\1", path) for path in paths]
+    return spark.read.option("lineSep", "\n").text(escaped).select(
+        F.substring(F.url_decode(encoded), len(root) + 1, 1 << 30).alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").cast("binary").alias("line"))
+
+
+def report_head(spark: SparkSession, folder: str, paths: Sequence[str], n_fields: int = 9) -> DataFrame:
+    """The lines of the first of some reports that has any with ``n_fields`` tokens, where the header is to be found."""
+    for path in paths:
+        lines = scan_report_files(spark, folder, [path])
+        if not decode_and_tokenize(lines).where(F.size("tokens") == n_fields).isEmpty():
+            return lines
+    raise ValueError("no header and ruler lines found")
+
+
 def _first_two(lines: DataFrame, candidates: DataFrame, order_cols: tuple[str, ...]) -> list:
     """The first two candidate lines in (file, line) order.
 
@@ -64,18 +89,22 @@ class ReportSplit:
 
 
 def split_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK",
-                 order_cols: tuple[str, ...] = ("file_name", "line_no")) -> ReportSplit:
+                 order_cols: tuple[str, ...] = ("file_name", "line_no"), head: DataFrame | None = None) -> ReportSplit:
     """Split decoded report lines into records (kept) and rejected lines.
 
     The first two lines with ``n_fields`` tokens, in (file, line) order, are the header and the ruler;
     only those two short strings travel to the driver. Every kept line equal to either is dropped
     wherever it occurs. ``records`` has the original columns, ``text``, and one string column per header
-    token; ``rejected`` has the lines whose token count differs, with ``n_tokens``.
+    token; ``rejected`` has the lines whose token count differs, with ``n_tokens``. With ``head``, the header and
+    the ruler are looked for in those lines alone.
     """
     tok = decode_and_tokenize(lines, charset)
     sized = tok.withColumn("n_tokens", F.size("tokens"))
     candidates = sized.where(F.col("n_tokens") == n_fields)
-    first_two = _first_two(lines, candidates, order_cols)
+    if head is None:
+        first_two = _first_two(lines, candidates, order_cols)
+    else:
+        first_two = _first_two(head, decode_and_tokenize(head, charset).where(F.size("tokens") == n_fields), order_cols)
     if len(first_two) < 2:
         raise ValueError("no header and ruler lines found")
     header, ruler = first_two[0]["text"], first_two[1]["text"]
@@ -85,13 +114,3 @@ def split_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK",
                           *[F.col("tokens").getItem(i).alias(name) for i, name in enumerate(names)])
     rejected = sized.where(F.col("n_tokens") != n_fields)
     return ReportSplit(records, rejected, names, header, ruler)
-
-
-def ingest_report(lines: DataFrame, n_fields: int = 9, charset: str = "GBK", table: str | None = None) -> ReportSplit:
-    """Split a report into records and rejected lines; with ``table``, append the records (string
-    columns named by the header) to that warehouse table."""
-    split = split_report(lines, n_fields, charset)
-    if table:
-        from laneway.sinks.warehouse import append_table
-        append_table(split.records.select(*split.columns), table)
-    return split

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneway.operators.layout import compute_once
+from laneway.operators.layout import compute_once, staged
 
 
 def trimmed(c: Column) -> Column:
@@ -59,7 +59,7 @@ def parse_sparse_records(df: DataFrame, line_col: str = "line", group_col: str =
     out = out.withColumn(group_col, data_set(F.col("source")))
     widths = (out.where("valid").select(group_col, F.array_max("indices").alias("__m"))
               .groupBy(group_col).agg((F.max("__m") + 1).cast("int").alias("width")))
-    return out.join(widths, group_col, "left")
+    return out.join(staged(widths, "data-set-widths"), group_col, "left")  # one row per data set
 
 
 def parse_labeled_vectors(df: DataFrame, line_col: str = "line", n_features: int = 3) -> DataFrame:

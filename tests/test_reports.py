@@ -112,3 +112,9 @@ def test_hourly_profile_adds_up_to_daily(spark, sf_small):
     hourly = reports.station_hourly_exit_profile(spark, sf_small).groupBy("exit_station").agg(F.sum("passages").alias("n"))
     daily = reports.station_daily_passages(spark, sf_small).groupBy("exit_station").agg(F.sum("passages").alias("n"))
     assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, daily.collect()))
+
+
+def test_line_cuts_leave_the_lines_in_place(spark, sf_small):
+    for job in (reports.skip_leading_lines, reports.drop_repeated_headers):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

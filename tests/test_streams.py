@@ -122,7 +122,7 @@ def test_change_routing_restart_equals_batch(spark, sf_mid):
         change_streams.table_folder(root, "../x")
     registered = spark.table("cdc_test.ops__toll_account")
     assert registered.count() == acct.count() and "LOYALTY_TIER" in registered.columns
-    assert {r.target_table for r in log.select("target_table").distinct().collect()} == \
+    assert {r.target_table for r in log.select("target_table").distinct().collect()} | {"REJECTS"} == \
         {t.name.upper().replace("__", ".") for t in spark.catalog.listTables("cdc_test") if not t.isTemporary}
 
 
@@ -140,3 +140,25 @@ def test_change_routing_matches_sql(spark, request, which):
     from oracle import assert_same, duck
     d = request.getfixturevalue(which)
     assert_same(streams.change_stream_to_tables(spark, d), duck(d), streams.CHANGE_STREAM_TO_TABLES_SQL)
+
+
+def test_change_routing_keeps_names_apart(spark, tmp_path):
+    import json
+    # Change records made up for this test, with names that a catalog takes for the same.
+    tables_ = ["OPS.T", "ops.t", "A_.B", "A._B", "A.B"]
+    images = [{"ID": 1, "Ab": 2, "aB": 3}, {"hive_updated": "x", "HIVE_DELETED": "y", "batch_id": 5}, {"a`b": 1, "a b": 2, "": 3}]
+    rows = [("t", 0, 10 * n + m, None, json.dumps({"table": t, "op_type": "I", "op_ts": "2024", "pos": str(m), "after": image}))
+            for n, t in enumerate(tables_) for m, image in enumerate(images)] + [("t", 0, 99, None, "not json")]
+    log = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, msg_ts timestamp_ntz, value string")
+    live, root = str(tmp_path / "live"), str(tmp_path / "routed")
+    log.repartition(2).write.parquet(live)
+    q = change_streams.start_change_routing(log_folder_stream(spark, live, 1), root, root + "/ckpt", ONCE, "names_test")
+    q.awaitTermination()
+    assert spark.table("names_test.rejects").select("value").collect() == [("not json",)]
+    for t in tables_:
+        routed = spark.table(change_streams.catalog_name("names_test", t))
+        for image in images:
+            for field, value in image.items():
+                column = change_streams.column_name(field)
+                assert [r[0] for r in routed.where(f"`{column}` is not null").select(column).collect()] == [str(value)]
+        assert routed.count() == 3 and [r[0] for r in routed.select("hive_updated").distinct().collect()] == ["2024"]
