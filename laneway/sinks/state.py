@@ -42,6 +42,6 @@ def upsert_latest(candidates: DataFrame, table: str, keys: Sequence[str], order:
         for name, rows in ((gone, merged.where(deleted_col)), (table, merged.where(~F.col(deleted_col)))):
             overwrite_partitions(rows.select(*fields, "bucket"), name)
             left = {r.bucket for r in rows.select("bucket").distinct().collect()}
-            for empty in sorted(set(touched) - left):
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (bucket = {empty})")
+            if empty := sorted(set(touched) - left):
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(f'PARTITION (bucket = {b})' for b in empty)}")
     return spark.table(table).drop("bucket")
