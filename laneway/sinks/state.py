@@ -13,13 +13,13 @@ from laneway.sinks.warehouse import overwrite_partitions, table_exists
 
 
 def upsert_latest(candidates: DataFrame, table: str, keys: Sequence[str], order: Sequence[str],
-                  deleted_col: str = "deleted", buckets: int = 64) -> DataFrame:
+                  deleted_col: str = "deleted", buckets: int = 16) -> DataFrame:
     """Merge candidate versions into ``table`` and return it.
 
     The table is partitioned by a hash of the keys, and only partitions in which a key changes are written again.
     ``<table>_deleted`` keeps the last version of deleted keys, so that an older version that arrives late does not bring
     one back. It is written first: after a run that broke off between the two, a repeated run gives the right
-    state. Running again over the same candidates writes nothing. ``buckets`` must stay the same for a table.
+    state. Running again over the same candidates writes nothing. ``buckets`` must stay the same for a table; large ones need more.
     """
     spark = candidates.sparkSession
     gone = f"{table}_deleted"
