@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Terms are words in lower case, the first bytes of longer words (so that inflected and compound forms meet), and
-either of them again when a text repeats it. Terms that toxic and clean examples have equally often say nothing, so
-the vectors hold only the most telling ones. A bounded, balanced sample of examples forms an inverted index in
-blocks with the highest weight of each term. A block is opened only if those weights could give a nearer
-neighbour than those found, so the neighbours are exact. Their votes, weighted by cosine, become a probability by
-comparison with the votes that the examples get from each other.
+either of them again when a text repeats it. Every term of a bounded, balanced sample of examples counts, by its IDF
+and by how clearly it leans towards toxic examples; other terms would lower all cosines of a text alike. The examples
+form an inverted index in blocks with the highest weight of each common term. A block is opened only if those weights
+could give a nearer neighbour than those found, so the neighbours are exact. Their votes, weighted by cosine, become a
+probability by comparison with the votes that the examples get from each other.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,127 +25,195 @@ from laneway.llm import text
 from laneway.llm.repeats import PIECE
 from laneway.operators.layout import staged
 
-#: Most examples of each label, and terms of the vectors.
-EXAMPLES, TERMS = 3000, 512
+#: Most examples of each label.
+EXAMPLES = 3000
 
 STEM_BYTES = 6
 #: Numbers of occurrences that count as terms of their own.
 REPEATS = (2, 3, 5)
-#: Least difference between the labels' shares of a term, in standard errors.
-TELLING = 5
+#: Weight of a term that does not lean towards toxic examples, beside the evidence of those that do.
+PLAIN = 1e-3
 NEIGHBOURS = 15
 BLOCK = 64
+#: Terms with the longest lists of examples, which are kept as a matrix instead.
+COMMON = 512
+#: Texts that are compared with the examples at once, and those whose rare terms are looked up at once.
+QUERIES, AT_ONCE = 256, 4
 
 _U = np.uint64
 
 
-def _terms(texts: text.Texts, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and number of occurrences, for all terms or those in the sorted array ``known``."""
+def _hashes(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each word and of the first bytes of each longer word."""
     texts = text.Texts(texts.first_row, texts.offsets, text.LOWER[texts.data])
     words = text.words(texts, text.NOT_ALPHANUMERIC)
     bytes_, rows = text.Sequence(text.BYTE_CODES[texts.data]), text.rows_of(words.rows)
     long = words.ends - words.starts > STEM_BYTES
     terms = np.concatenate([bytes_.hashes(words.starts, words.ends), bytes_.hashes(words.starts[long], words.starts[long] + STEM_BYTES) + _U(1)])
-    terms, rows = terms & ~_U(7), np.concatenate([rows, rows[long]])  # the last bits number the repeats
-    if known is not None:
-        own = np.unique(known & ~_U(7))
-        keep = own[np.minimum(np.searchsorted(own, terms), len(own) - 1)] == terms if len(own) else np.zeros(len(terms), bool)
-        terms, rows = terms[keep], rows[keep]
-    order = np.lexsort((terms, rows))
-    terms, rows = terms[order], rows[order]
-    first = np.flatnonzero(np.diff(terms, prepend=_U(1)).astype(bool) | np.diff(rows, prepend=-1).astype(bool))
-    counts = np.diff(np.append(first, len(terms)))
-    parts = [(rows[first], terms[first], counts)]
-    parts += [(rows[first][counts >= least], terms[first][counts >= least] | _U(n), np.ones((counts >= least).sum(), np.int64)) for n, least in enumerate(REPEATS, 1)]
-    return tuple(np.concatenate(x) for x in zip(*parts))
+    return np.concatenate([rows, rows[long]]), terms
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the words of each example."""
     for batch in batches:
-        for texts in text.slices(batch.column(1), PIECE):
-            rows, terms, _ = _terms(texts)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + texts.first_row)), pa.array(terms.view(np.int64))], ["toxic", "term"])
+        for texts in text.slices(batch.column(3), PIECE):
+            rows, terms = _hashes(texts)
+            order = np.argsort(rows, kind="stable")
+            rows, terms = rows[order], terms[order]
+            bounds = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32))
+            own = slice(texts.first_row, texts.first_row + len(texts))
+            yield pa.RecordBatch.from_arrays([*(batch.column(n)[own] for n in range(3)), pa.ListArray.from_arrays(bounds, pa.array(terms.view(np.int64)))], ["mark", "doc_id", "toxic", "terms"])
 
 
-def _vectors(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The places in ``known`` of each text's terms, and their numbers of occurrences."""
-    for batch in batches:
-        for texts in text.slices(batch.column(2), PIECE):
-            rows, terms, counts = _terms(texts, known)
-            places = np.minimum(np.searchsorted(known, terms), len(known) - 1) if len(known) else np.zeros(0, np.int64)
-            keep = known[places] == terms if len(known) else np.zeros(0, bool)
-            rows, places, counts = rows[keep], places[keep], counts[keep]
-            order = np.lexsort((places, rows))
-            bounds = pa.array(np.searchsorted(rows[order], np.arange(len(texts) + 1)).astype(np.int32))
-            own = slice(texts.first_row, texts.first_row + len(texts))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0)[own], batch.column(1)[own], pa.ListArray.from_arrays(bounds, pa.array(places[order].astype(np.int32))),
-                pa.ListArray.from_arrays(bounds, pa.array(counts[order].astype(np.int32)))], ["doc_id", "mark", "terms", "counts"])
+def _counted(rows: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and number of occurrences, given the row and number of each of ``size`` words; repeats are terms of their own."""
+    keys = np.sort(rows * size + words)
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    counts = np.diff(np.append(first, len(keys)))
+    rows, words = np.divmod(keys[first], max(size, 1))
+    parts = [(rows, words, counts)]
+    parts += [(rows[counts >= least], words[counts >= least] + n * size, np.ones((counts >= least).sum(), np.int64)) for n, least in enumerate(REPEATS, 1)]
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _known_terms(texts: text.Texts, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and number of occurrences of the terms made of words in the sorted array ``known``."""
+    rows, terms = _hashes(texts)
+    if not len(known):
+        return _counted(rows[:0], rows[:0], 0)
+    places = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+    keep = known[places] == terms
+    return _counted(rows[keep], places[keep], len(known))
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The number of texts with each term, as one row per term and task."""
-    seen = np.zeros(size, np.int64)
+def _frequencies(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The number of texts with each term, as one row per term and task; term -1 stands for all texts."""
+    seen, texts_seen = np.zeros(len(known) * (1 + len(REPEATS)), np.int64), 0
     for batch in batches:
-        seen += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(seen)], ["term", "n"])
+        texts_seen += batch.num_rows
+        for texts in text.slices(batch.column(0), PIECE):
+            seen += np.bincount(_known_terms(texts, known)[1], minlength=len(seen))
+    there = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(there, -1).astype(np.int32)), pa.array(np.append(seen[there], texts_seen))], ["term", "n"])
 
 
-def _matrix(terms: list, counts: list, idf: np.ndarray) -> np.ndarray:
-    """Unit vectors of texts; all zero for a text without a term."""
-    out = np.zeros((len(terms), len(idf)), np.float32)
-    rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    if len(rows):
-        places, numbers = (np.concatenate([np.asarray(x, np.int64) for x in part]) for part in (terms, counts))
-        out[rows, places] = (1 + np.log(numbers)) * idf[places]
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+def _evidence(bad: np.ndarray, good: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """How clearly terms lean towards toxic examples: the log-likelihood ratio of their shares, 0 if they lean away.
+
+    ``bad`` of the ``toxic`` and ``good`` of the ``clean`` examples have the term.
+    """
+    share = (bad + good) / (toxic + clean)
+    ratio = np.zeros(len(bad))
+    for has, size in ((bad, toxic), (good, clean)):
+        for seen, expected in ((has, size * share), (size - has, size * (1 - share))):
+            ratio += 2 * seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    return np.where(bad * clean > good * toxic, np.maximum(ratio, 0), 0)
+
+
+def _unit(rows: np.ndarray, places: np.ndarray, counts: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """The values of the terms in the unit vectors of ``size`` texts."""
+    values = (1 + np.log(counts)) * weights[places]
+    return (values / np.sqrt(np.maximum(np.bincount(rows, values**2, size), 1e-30))[rows]).astype(np.float32)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 @dataclass
 class Neighbours:
     """An inverted index of labelled examples and what their votes mean."""
 
-    idf: np.ndarray
+    known: np.ndarray
+    weights: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    #: The column of each common term in ``vectors``, -1 for others; those have the examples from ``first`` on.
+    columns: np.ndarray
     vectors: np.ndarray
     highest: np.ndarray
+    first: np.ndarray
+    examples: np.ndarray
+    values: np.ndarray
     #: How many labelled texts an example of label 0 and 1 stands for.
     stands_for: np.ndarray
     votes: np.ndarray = None
     chances: np.ndarray = None
 
     @classmethod
-    def build(cls, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray, stands_for: np.ndarray) -> Neighbours:
-        some = np.flatnonzero(vectors.any(axis=1))
-        if len(some):
-            some = some[np.lexsort((ids[some], vectors[some].argmax(axis=1)))]  # alike examples share blocks
-        vectors = vectors[some]
-        highest = [vectors[at: at + BLOCK].max(axis=0) for at in range(0, len(some), BLOCK)]
-        return cls(idf, ids[some], toxic[some], vectors, np.array(highest, np.float32).reshape(len(highest), len(idf)), stands_for)
-
-    def nearest(self, queries: np.ndarray, besides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and places of the nearest examples of each query, nearest first; ``besides``: one place each to leave out."""
-        best, places = np.zeros((len(queries), NEIGHBOURS), np.float32), np.full((len(queries), NEIGHBOURS), -1)
-        if not len(self.ids):
-            return best, places
-        bounds = queries @ self.highest.T
+    def build(cls, known: np.ndarray, weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, terms: tuple, stands_for: np.ndarray) -> tuple[Neighbours, np.ndarray]:
+        """The index, and the place in it of each example."""
+        rows, places, _ = terms
+        values = _unit(*terms, weights, len(ids))
+        order = np.lexsort((-values, rows))
+        strongest = np.full(len(ids), -1)
+        head = order[np.diff(rows[order], prepend=-1) > 0]
+        strongest[rows[head]] = places[head]
+        order = np.lexsort((ids, strongest))  # alike examples share blocks
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        rows = place[rows]
+
+        numbers = np.bincount(places, minlength=len(weights))
+        columns = np.full(len(weights), -1, np.int32)
+        common = np.argsort(-numbers, kind="stable")[:COMMON]
+        columns[common] = np.arange(len(common))
+        blocks = -(-len(ids) // BLOCK)
+        vectors = np.zeros((blocks * BLOCK, len(common)), np.float32)
+        dense = columns[places] >= 0
+        vectors[rows[dense], columns[places[dense]]] = values[dense]
+        rows, places, values = rows[~dense], places[~dense], values[~dense]
+        by_term = np.argsort(places, kind="stable")
+        first = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(weights)))])
+        index = cls(known, weights, ids[order], toxic[order], columns, vectors, vectors.reshape(blocks, BLOCK, len(common)).max(axis=1), first,
+                    rows[by_term].astype(np.int32), values[by_term], stands_for)
+        return index, place
+
+    def _rare(self, rows: np.ndarray, places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        """The part of all cosines that comes from terms outside ``vectors``, a few texts at a time to stay in the cache."""
+        out = np.empty((size, len(self.vectors)), np.float32)
+        order = np.argsort(rows, kind="stable")
+        rows, places, values = rows[order], places[order], values[order]
+        bounds = np.searchsorted(rows, np.arange(0, size + AT_ONCE, AT_ONCE))
+        for at, a, b in zip(range(0, size, AT_ONCE), bounds, bounds[1:]):
+            starts, part = self.first[places[a:b]], out[at: at + AT_ONCE]
+            numbers = self.first[places[a:b] + 1] - starts
+            entries = _ranges(starts, numbers)
+            cells = np.repeat((rows[a:b] - at) * len(self.vectors), numbers) + self.examples[entries]
+            part[:] = np.bincount(cells, np.repeat(values[a:b], numbers) * self.values[entries], part.size).reshape(part.shape)
+        return out
+
+    def nearest(self, rows: np.ndarray, places: np.ndarray, counts: np.ndarray, size: int, besides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and places of the nearest examples of each of ``size`` texts, nearest first; ``besides``: one place each to leave out."""
+        best, found = np.zeros((size, NEIGHBOURS), np.float32), np.full((size, NEIGHBOURS), -1)
+        if not len(self.ids) or not len(rows):
+            return best, found
+        values = _unit(rows, places, counts, self.weights, size)
+        dense = self.columns[places] >= 0
+        queries = np.zeros((size, self.vectors.shape[1]), np.float32)
+        queries[rows[dense], self.columns[places[dense]]] = values[dense]
+        rows, places, values = rows[~dense], places[~dense], values[~dense]
+        rare = self._rare(rows, places, values, size).reshape(size, -1, BLOCK)
+        bounds = (queries @ self.highest.T + rare.max(axis=2)) * np.float32(1 + 1e-5)  # sums may be rounded
         likely = bounds.argmax(axis=1)
         for again in (False, True):  # the most likely block first, then all that could still hold a nearer one
             for block in range(len(self.highest)):
                 open_ = np.flatnonzero((likely != block) & (bounds[:, block] > best[:, -1]) if again else likely == block)
                 if not len(open_):
                     continue
-                at = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-                cosines = queries[open_] @ self.vectors[at].T
+                at = np.arange(block * BLOCK, (block + 1) * BLOCK)
+                cosines = queries[open_] @ self.vectors[at].T + rare[open_, block]
                 if besides is not None:
                     cosines[besides[open_, None] == at] = 0
+                nearer = cosines.max(axis=1) > best[open_, -1]
+                open_, cosines = open_[nearer], cosines[nearer]
                 cosines = np.concatenate([best[open_], cosines], axis=1)
-                names = np.concatenate([places[open_], np.broadcast_to(at, (len(open_), len(at)))], axis=1)
+                names = np.concatenate([found[open_], np.broadcast_to(at, (len(open_), BLOCK))], axis=1)
                 top = np.argsort(-cosines, axis=1, kind="stable")[:, :NEIGHBOURS]
-                best[open_], places[open_] = np.take_along_axis(cosines, top, 1), np.take_along_axis(names, top, 1)
-        places[best <= 0] = -1
-        return best, places
+                best[open_], found[open_] = np.take_along_axis(cosines, top, 1), np.take_along_axis(names, top, 1)
+        found[best <= 0] = -1
+        return best, found
 
     def vote(self, cosines: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The share of toxic neighbours, weighted by cosine and by what they stand for; -1 without any neighbour."""
@@ -172,20 +240,22 @@ class Neighbours:
 
 def _score(batches: Iterator[pa.RecordBatch], index: Neighbours) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 2048):
-            part = batch.slice(at, 2048)
-            cosines, places = index.nearest(_matrix(part.column(1).to_pylist(), part.column(2).to_pylist(), index.idf))
-            evidence = [index.ids[p[p >= 0]] for p in places]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(index.score(index.vote(cosines, places))), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+        for at in range(0, batch.num_rows, QUERIES):
+            part = batch.slice(at, QUERIES)
+            for texts in text.slices(part.column(1), PIECE):
+                cosines, places = index.nearest(*_known_terms(texts, index.known), len(texts))
+                there = places >= 0
+                evidence = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(there.sum(axis=1))).astype(np.int32)), pa.array(index.ids[places[there]]))
+                yield pa.RecordBatch.from_arrays([part.column(0)[texts.first_row: texts.first_row + len(texts)], pa.array(index.score(index.vote(cosines, places))), evidence], ["doc_id", "score", "evidence"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """The chance that each document is toxic, learned from labelled documents.
 
     ``docs`` has a long doc_id and a text; ``labels`` has doc_id and toxic (1 or 0). Other columns are ignored.
     Learns from at most ``examples`` different texts of each label, drawn by their hash; document frequencies come
     from all documents. Returns one row per document, repeated rows included: doc_id, score (0 to 1), evidence (doc_ids
-    of the nearest examples, nearest first). A text without any telling term, such as a null one, gets the
+    of the nearest examples, nearest first). A text that shares no term with any example, such as a null one, gets the
     chance that such examples have. A text labelled both ways counts as toxic. Without labels, all scores are equal.
     """
     marked = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
@@ -198,27 +268,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     drawn = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     bad, good = max(drawn.get(1, 0), 1), max(drawn.get(0, 0), 1)
 
-    texts = marked.join(F.broadcast(chosen), ["doc_id", "mark"]).select("toxic", "text", "mark").dropDuplicates(["mark"]).drop("mark")
-    found = texts.mapInArrow(_example_terms, "toxic int, term long").groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
-    share = (F.col("bad") + F.col("good")) / (bad + good)
-    telling = (F.col("bad") / bad - F.col("good") / good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / good) + 1e-9)
-    known = np.sort(np.array([r.term for r in found.where("bad + good >= 5").where(telling >= TELLING).orderBy(telling.desc(), "term").limit(terms).collect()], np.int64).view(_U))
-
-    vectors = staged(marked.select("doc_id", "mark", "text").mapInArrow(partial(_vectors, known=known), "doc_id long, mark long, terms array<int>, counts array<int>"), "toxicity-vectors")
-    seen = np.zeros(len(known))
-    for r in vectors.select("terms").mapInArrow(partial(_frequencies, size=len(known)), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        seen[r.term] = r.n
-    idf = np.log1p(vectors.count() / np.maximum(seen, 1)).astype(np.float32)
-
-    sample: pd.DataFrame = vectors.join(F.broadcast(chosen), ["doc_id", "mark"]).dropDuplicates(["mark"]).orderBy("mark").select("doc_id", "toxic", "terms", "counts").toPandas()
-    toxic, ids = sample.toxic.to_numpy(np.float64), sample.doc_id.to_numpy(np.int64)
-    matrix = _matrix(list(sample.terms), list(sample.counts), idf)
+    texts = marked.join(F.broadcast(chosen), ["doc_id", "mark"]).select("mark", "doc_id", "toxic", "text").dropDuplicates(["mark"])
+    sample = texts.mapInArrow(_example_terms, "mark long, doc_id long, toxic int, terms array<long>").toArrow().sort_by("mark").combine_chunks()
+    ids, toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy().astype(np.int64)
+    rows = np.repeat(np.arange(len(ids)), pc.list_value_length(sample["terms"]).to_numpy())
+    known, words = np.unique(pc.list_flatten(sample["terms"]).to_numpy().view(_U), return_inverse=True)
+    terms = _counted(rows, words, len(known))
+
+    size = len(known) * (1 + len(REPEATS))
+    counted = docs.select("text").mapInArrow(partial(_frequencies, known=known), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(size + 1)  # the last place is that of term -1
+    seen[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    idf = np.log1p(seen[-1] / np.maximum(seen[:-1], 1))
+    having = [np.bincount(terms[1][toxic[terms[0]] == label], minlength=size) for label in (1, 0)]
+    weights = (idf * (PLAIN + _evidence(*having, bad, good))).astype(np.float32)
+
     stands_for = np.array([totals.get(0, 0) / good, totals.get(1, 0) / bad])
-    index = Neighbours.build(idf, ids, toxic, matrix, stands_for)
-    place = {doc: n for n, doc in enumerate(index.ids.tolist())}
-    votes = index.vote(*index.nearest(matrix, np.array([place.get(doc, -1) for doc in ids.tolist()], np.int64)))
-    index.calibrate(votes, toxic, stands_for[toxic.astype(np.int64)])
-    return vectors.select("doc_id", "terms", "counts").mapInArrow(partial(_score, index=index), "doc_id long, score double, evidence array<long>")
+    index, place = Neighbours.build(known, weights, ids, toxic, terms, stands_for)
+    votes = np.zeros(len(ids))
+    for at in range(0, len(ids), QUERIES):
+        own = (terms[0] >= at) & (terms[0] < at + QUERIES)
+        part = place[at: at + QUERIES]
+        votes[at: at + QUERIES] = index.vote(*index.nearest(terms[0][own] - at, terms[1][own], terms[2][own], len(part), part))
+    index.calibrate(votes, toxic, stands_for[toxic])
+    return docs.select("doc_id", "text").mapInArrow(partial(_score, index=index), "doc_id long, score double, evidence array<long>")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

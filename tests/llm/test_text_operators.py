@@ -176,6 +176,15 @@ def test_toxicity_on_held_out_texts(spark, docs, none):
     assert toxicity.score_toxicity(none, labels).count() == 0
 
 
+def test_toxicity_of_texts_with_rare_insults(spark):
+    # "dunderwick" stands in for an insult that only three examples have
+    rows = [(n, _prose(n, 50) + (" Grumblefest!" if n % 4 == 0 and n < 300 else " Dunderwick!" if n >= 300 else ""), "en", "a", 1, 2, 3) for n in range(306)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0 or n >= 300)) for n in range(303)], "doc_id long, toxic int")
+    scored = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert all(scored[n].score >= 0.3 and {300, 301, 302} <= set(scored[n].evidence) for n in (303, 304, 305))
+    assert all(r.evidence for r in scored.values())
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, none):
     item = "what fee does a lorry with five axles pay at the northern gate after midnight on holidays"
     words = item.split()
