@@ -5,8 +5,9 @@ with a digit or an @. Neighbouring words are linked, and so are distant words th
 digits, so that evidence for one mention (a telling word before it) carries over to the others. Loopy
 message passing gives the label probabilities of all words of many documents at once.
 
-The weights are fitted on a bounded random sample of such words, labelled by the patterns and by assignments of
-random strings to names such as ``password``; all documents are then labelled.
+The weights are fitted on a bounded random sample of such words for each label, given by the patterns and by
+assignments of random strings to names such as ``password``, and then corrected for the labels' true shares. All
+documents are then labelled; such assignments are credentials however rare they are.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ from laneway.llm.repeats import PIECE
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-#: Most words that the weights are fitted on.
+#: About the most words without a label that the weights are fitted on, and the most with one, shared by the kinds.
 SAMPLE = 20_000
 
 #: Least probability of a label for a span that no pattern found.
 CERTAIN = 0.9
 
+#: Score of a label that is known from an assignment.
+_KNOWN = 30
+
 _FEATURES = 512
+_ANY = zlib.crc32(b"any") % _FEATURES
 _ROUNDS = 10
 _MARKS = np.isin(np.arange(256), [ord(c) for c in "0123456789@"])
 
@@ -158,13 +163,21 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_field(docs: DataFrame, sample: int = SAMPLE, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
     """Weights of each feature and label, and of each pair of labels for neighbouring and for repeated words."""
-    chosen = docs.select("text").mapInArrow(_sample, "place long, label long, near long, far long, features array<int>").orderBy("place", "features", "label").limit(sample).toPandas()
-    labels, count = chosen.label.to_numpy(np.int64), len(KINDS) + 1
+    words, count = docs.select("text").mapInArrow(_sample, "place long, label long, near long, far long, features array<int>"), len(KINDS) + 1
+    totals, drawn = np.zeros(count), F.lit(False)
+    for r in words.groupBy("label").count().collect():
+        totals[r.label] = r["count"]
+        most = sample if r.label == 0 else sample // len(KINDS)
+        drawn |= (F.col("label") == r.label) & (F.col("place") < int(2**32 * min(1, most / r["count"])))
+    chosen = words.where(drawn).toPandas()
+    labels = chosen.label.to_numpy(np.int64)
     weights = np.zeros((_FEATURES + 1, count), np.float32)
     pairs = np.zeros((2, count, count))
     if not len(chosen):
         weights[:, 0] = 1.0
         return weights, pairs
+    shares = np.bincount(labels, minlength=count) / len(labels)
+    stands_for = np.where(shares > 0, totals / totals.sum() / np.maximum(shares, 1e-12), 1)
     alike, numbers = np.unique([[label, *places] for label, places in zip(labels.tolist(), chosen.features)], axis=0, return_counts=True)
     x = np.zeros((len(alike), _FEATURES + 1), np.float32)
     np.put_along_axis(x, alike[:, 1:], 1, axis=1)
@@ -176,10 +189,11 @@ def fit_field(docs: DataFrame, sample: int = SAMPLE, steps: int = 300) -> tuple[
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         speed = 0.9 * speed + x.T @ (share * (truth - scores / scores.sum(axis=1, keepdims=True))) - 1e-5 * weights
         weights += speed
+    weights[_ANY] += np.log(stands_for)  # every word has this feature
     for kind, column in enumerate(("near", "far")):
         other = chosen[column].to_numpy(np.int64)
         joint = np.full((count, count), 0.1) + 0.9 * np.eye(count)  # prefer equal labels where examples are few
-        np.add.at(joint, (other[other >= 0], labels[other >= 0]), 1)
+        np.add.at(joint, (other[other >= 0], labels[other >= 0]), stands_for[labels[other >= 0]])
         joint /= joint.sum()
         pairs[kind] = np.log(joint / (joint.sum(axis=1, keepdims=True) * joint.sum(axis=0)))
     return weights, np.clip(pairs, -3, 3)
@@ -215,6 +229,7 @@ def _spans(texts: text.Texts, weights: np.ndarray, pairs: np.ndarray) -> list[li
         found[row] = [(*span, True) for span in spans]
     if len(marked.labels):
         alone = weights[np.array(marked.features)].sum(axis=1)
+        alone[marked.labels == 5] = _KNOWN * np.eye(len(KINDS) + 1)[5]
         links = np.concatenate([marked.near, marked.far])
         kinds = np.repeat([0, 1], [len(marked.near), len(marked.far)])
         chance = label_probabilities(alone, links, pairs[kinds])

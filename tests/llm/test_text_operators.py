@@ -166,6 +166,16 @@ def test_personal_data(spark, docs, none):
     assert personal_data.pattern_spans("@@ a@b a@b.c@d.e " + "x" * 50_000) == [(0, 7, 12)]
 
 
+def test_one_credential_among_many_numbers(spark):
+    # a made-up credential for the test
+    secret = "7c1e9b3a5d8f2046b7a9"
+    rows = [(n, " ".join(str(n * k % 9973) for k in range(1, 1500)), "en", "a", 1, 2, 3) for n in range(1, 60)]
+    rows.append((0, f"the password = {secret} opens gate 12", "en", "a", 1, 2, 3))
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [(s.kind, rows[-1][1][s.start: s.end]) for s in found.pop(0)] == [("secret", secret)]
+    assert not any(found.values())
+
+
 def test_toxicity_on_held_out_texts(spark, docs, none):
     # "grumblefest" stands in for an insult
     rows = [(n, _prose(n, 50) + (" Grumblefest!" if n % 4 == 0 else ""), "en", "a", 1, 2, 3) for n in range(400)]
