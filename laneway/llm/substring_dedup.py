@@ -1,9 +1,7 @@
-"""Removing passages that an earlier document already has, by relative Lempel-Ziv factors.
+"""Removing passages that an earlier document already has.
 
-The reference is everything written before: all documents with a smaller doc_id, cut into blocks at borders that
-depend on content, and indexed by their hashes. Each document is parsed greedily against all reference blocks at
-once: blocks found in the index join into factors, as long as they go on. Where a factor begins or ends
-inside a block, its border is checked window by window. Factors of at least ``window`` words are repeats.
+Every run of ``window`` words that a document with a smaller doc_id also has is found exactly, by hashes of blocks
+whose borders depend on content. Runs that overlap join into longer passages, and all their words go.
 """
 
 from __future__ import annotations
