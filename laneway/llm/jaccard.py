@@ -27,7 +27,7 @@ from laneway.llm.components import connected_components
 from laneway.operators.layout import staged
 
 #: Bytes of text that a task handles at once.
-PIECE = 8 << 20
+PIECE = 4 << 20
 #: Shingles that are counted in one task.
 COUNTED = 2_000_000
 #: Rows and entries of a block of the product.
@@ -42,7 +42,7 @@ def _shingles(texts: text.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of each different shingle of each text, in order; a shorter text has one shingle of all its words."""
     texts = text.Texts(texts.first_row, texts.offsets, text.LOWER[texts.data])
     words = text.words(texts)
-    units = text.Sequence(text.Sequence(text.BYTE_CODES[texts.data]).hashes(words.starts, words.ends))
+    units = text.Sequence(text.word_hashes(texts, words))
     counts = np.diff(words.rows)
     number = np.where(counts == 0, 0, np.maximum(counts - size + 1, 1))
     bounds = np.concatenate([[0], np.cumsum(number)])

@@ -22,9 +22,9 @@ from laneway.llm import text
 from laneway.operators.layout import staged
 
 #: Bytes of text in one automaton.
-PIECE = 12 << 20
+PIECE = 8 << 20
 #: Words of the corpus whose phrases are united in one task.
-UNITED = 3_000_000
+UNITED = 2_000_000
 
 _U = np.uint64
 
@@ -39,7 +39,7 @@ def _labels(texts: text.Texts, langs: np.ndarray) -> tuple[text.Texts, text.Word
     texts = text.Texts(texts.first_row, texts.offsets, text.LOWER[texts.data])
     words = text.words(texts, BETWEEN)
     rows = text.rows_of(words.rows)
-    labels = text.mix(text.Sequence(text.BYTE_CODES[texts.data]).hashes(words.starts, words.ends) ^ langs[rows])
+    labels = text.mix(text.word_hashes(texts, words) ^ langs[rows])
     breaks = np.concatenate([[0], np.cumsum(BREAKS[texts.data])])
     follows = np.zeros(len(labels), bool)
     follows[:-1] = (rows[1:] == rows[:-1]) & (breaks[words.starts[1:]] == breaks[words.starts[:-1]])

@@ -122,6 +122,18 @@ def words(texts: Texts, separators: np.ndarray = SPACES) -> Words:
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
+def word_hashes(texts: Texts, words: Words) -> np.ndarray:
+    """The hash of each word, found in steps of about a megabyte of text to save memory."""
+    out, at = np.empty(len(words.starts), np.uint64), 0
+    while at < len(out):
+        begin = words.starts[at]
+        to = max(at + 1, int(np.searchsorted(words.ends, begin + (1 << 20), side="left")))
+        units = Sequence(BYTE_CODES[texts.data[begin: words.ends[to - 1]]])
+        out[at:to] = units.hashes(words.starts[at:to] - begin, words.ends[at:to] - begin)
+        at = to
+    return out
+
+
 def rows_of(bounds: np.ndarray) -> np.ndarray:
     """The row of each item, given the first item of each row and, last, the number of items."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
