@@ -68,7 +68,7 @@ def blocks(units: text.Sequence, rows: np.ndarray, window: int, gram: int) -> tu
     return row[first], starts, number, anchors[first], grams[anchors[first]], units.hashes(starts, starts + number - 1 + window)
 
 
-_FOUND = "id long, mark int, start int, windows int, anchor int, shared long, content long"
+_FOUND = "id long, mark long, start int, windows int, anchor int, shared long, content long"
 
 
 def _scan(batches: Iterator[pa.RecordBatch], unit: str, window: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -129,7 +129,7 @@ def _repeated(docs: DataFrame, found: DataFrame, unit: str, window: int, sizes:
     pieces = docs.join(chosen.hint("shuffle_hash"), ["id", "mark"]).select("id", "mark", "text", "chosen").mapInArrow(
         partial(_pieces, unit=unit, window=window, size=sizes[0]), f"{_FOUND}, owner long, offset int")
     if sizes[0] == 1:
-        pieces = pieces.select("id", "shared", "content", "owner", "offset", F.lit(0).alias("mark"), F.lit(0).alias("start"), F.lit(1).alias("windows"), F.lit(0).alias("anchor"))
+        pieces = pieces.select("id", "shared", "content", "owner", "offset", F.lit(0).cast("long").alias("mark"), F.lit(0).alias("start"), F.lit(1).alias("windows"), F.lit(0).alias("anchor"))
     inner = _repeated(docs, staged(pieces, "repeats-pieces"), unit, window, sizes[1:], only_later)
     parts = inner.groupBy(F.col("owner").alias("content")).agg(F.flatten(F.collect_list(F.transform(
         "ranges", lambda r: F.struct((r.first + F.col("offset")).alias("first"), (r.last + F.col("offset")).alias("last"))))).alias("parts"))
@@ -162,5 +162,5 @@ def covered(spans: pa.Array, rows: np.ndarray) -> np.ndarray:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add what ``repeated_spans`` needs: a null doc_id counts as larger than all others."""
-    return docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.hash("text").alias("mark"))
+    """Add what ``repeated_spans`` needs: a null doc_id counts as larger than all others; a hash of 64 bits tells texts apart."""
+    return docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("mark"))
