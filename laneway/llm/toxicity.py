@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneway import tables
@@ -25,8 +25,8 @@ from laneway.llm import text
 from laneway.llm.repeats import PIECE
 from laneway.operators.layout import staged
 
-#: Most examples of each label.
-EXAMPLES = 3000
+#: Most examples of each label, and most characters in all of them together.
+EXAMPLES, CHARACTERS = 3000, 24_000_000
 
 STEM_BYTES = 6
 #: Numbers of occurrences that count as terms of their own.
@@ -40,6 +40,9 @@ COMMON = 512
 #: Texts that are compared with the examples at once, and those whose rare terms are looked up at once.
 QUERIES, AT_ONCE = 256, 4
 
+#: Terms that are weighed at once.
+TERMS = 1 << 17
+
 _U = np.uint64
 
 
@@ -54,25 +57,32 @@ def _hashes(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of the words of each example."""
+    """The hashes of the different words of each example, and how often it has each."""
     for batch in batches:
         for texts in text.slices(batch.column(3), PIECE):
             rows, terms = _hashes(texts)
-            order = np.argsort(rows, kind="stable")
+            order = np.lexsort((terms, rows))
             rows, terms = rows[order], terms[order]
-            bounds = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32))
+            first = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (terms != np.roll(terms, 1)))
+            bounds = pa.array(np.searchsorted(rows[first], np.arange(len(texts) + 1)).astype(np.int32))
+            counts = np.diff(np.append(first, len(rows))).astype(np.int32)
             own = slice(texts.first_row, texts.first_row + len(texts))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n)[own] for n in range(3)), pa.ListArray.from_arrays(bounds, pa.array(terms.view(np.int64)))], ["mark", "doc_id", "toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(n)[own] for n in range(3)), pa.ListArray.from_arrays(bounds, pa.array(terms[first].view(np.int64))),
+                pa.ListArray.from_arrays(bounds, pa.array(counts))], ["mark", "doc_id", "toxic", "terms", "counts"])
 
 
 def _counted(rows: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and number of occurrences, given the row and number of each of ``size`` words; repeats are terms of their own."""
+    """Row, term and number of occurrences, given the row and number of each of ``size`` words."""
     keys = np.sort(rows * size + words)
     first = np.flatnonzero(np.diff(keys, prepend=-1))
-    counts = np.diff(np.append(first, len(keys)))
-    rows, words = np.divmod(keys[first], max(size, 1))
+    return _with_repeats(*np.divmod(keys[first], max(size, 1)), np.diff(np.append(first, len(keys))), size)
+
+
+def _with_repeats(rows: np.ndarray, words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add the terms that stand for repeated words."""
     parts = [(rows, words, counts)]
-    parts += [(rows[counts >= least], words[counts >= least] + n * size, np.ones((counts >= least).sum(), np.int64)) for n, least in enumerate(REPEATS, 1)]
+    parts += [(rows[counts >= least], words[counts >= least] + n * size, np.ones((counts >= least).sum(), counts.dtype)) for n, least in enumerate(REPEATS, 1)]
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -102,6 +112,8 @@ def _evidence(bad: np.ndarray, good: np.ndarray, toxic: int, clean: int) -> np.n
 
     ``bad`` of the ``toxic`` and ``good`` of the ``clean`` examples have the term.
     """
+    if len(bad) > TERMS:  # in parts, to save memory
+        return np.concatenate([_evidence(bad[k: k + TERMS], good[k: k + TERMS], toxic, clean) for k in range(0, len(bad), TERMS)])
     share = (bad + good) / (toxic + clean)
     ratio = np.zeros(len(bad))
     for has, size in ((bad, toxic), (good, clean)):
@@ -249,31 +261,36 @@ def _score(batches: Iterator[pa.RecordBatch], index: Neighbours) -> Iterator[pa.
                 yield pa.RecordBatch.from_arrays([part.column(0)[texts.first_row: texts.first_row + len(texts)], pa.array(index.score(index.vote(cosines, places))), evidence], ["doc_id", "score", "evidence"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, characters: int = CHARACTERS) -> DataFrame:
     """The chance that each document is toxic, learned from labelled documents.
 
     ``docs`` has a long doc_id and a text; ``labels`` has doc_id and toxic (1 or 0). Other columns are ignored.
-    Learns from at most ``examples`` different texts of each label, drawn by their hash; document frequencies come
-    from all documents. Returns one row per document, repeated rows included: doc_id, score (0 to 1), evidence (doc_ids
+    Learns from at most ``examples`` different texts of each label, drawn by their hash until they have half of ``characters``;
+    document frequencies come from all documents. Returns one row per document, repeated rows included: doc_id, score (0 to 1), evidence (doc_ids
     of the nearest examples, nearest first). A text that shares no term with any example, such as a null one, gets the
     chance that such examples have. A text labelled both ways counts as toxic. Without labels, all scores are equal.
     """
     marked = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
-    judged = labels.where("toxic is not null").select("doc_id", "toxic").join(marked.select("doc_id", "mark"), "doc_id").groupBy("mark").agg(
-        F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    judged = labels.where("toxic is not null").select("doc_id", "toxic").join(marked.select("doc_id", "mark", F.coalesce(F.length("text"), F.lit(0)).alias("size")), "doc_id").groupBy("mark").agg(
+        F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
     judged = staged(judged, "toxicity-judged")
     totals = {r.toxic: r["count"] for r in judged.groupBy("toxic").count().collect()}
     order = F.xxhash64(F.lit(1), "mark")
-    chosen = staged(judged.where("toxic = 1").orderBy(order, "mark").limit(examples).union(judged.where("toxic = 0").orderBy(order, "mark").limit(examples)), "toxicity-chosen")
+    drawn = judged.where("toxic = 1").orderBy(order, "mark").limit(examples).union(judged.where("toxic = 0").orderBy(order, "mark").limit(examples))
+    before = F.sum("size").over(Window.partitionBy("toxic").orderBy(order, "mark"))  # of at most ``examples`` rows
+    chosen = staged(drawn.withColumn("before", before).where(F.col("before") <= characters // 2).drop("before"), "toxicity-chosen")
     drawn = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     bad, good = max(drawn.get(1, 0), 1), max(drawn.get(0, 0), 1)
 
     texts = marked.join(F.broadcast(chosen), ["doc_id", "mark"]).select("mark", "doc_id", "toxic", "text").dropDuplicates(["mark"])
-    sample = texts.mapInArrow(_example_terms, "mark long, doc_id long, toxic int, terms array<long>").toArrow().sort_by("mark").combine_chunks()
+    sample = texts.mapInArrow(_example_terms, "mark long, doc_id long, toxic int, terms array<long>, counts array<int>").orderBy("mark").toArrow()
     ids, toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy().astype(np.int64)
-    rows = np.repeat(np.arange(len(ids)), pc.list_value_length(sample["terms"]).to_numpy())
-    known, words = np.unique(pc.list_flatten(sample["terms"]).to_numpy().view(_U), return_inverse=True)
-    terms = _counted(rows, words, len(known))
+    rows = np.repeat(np.arange(len(ids), dtype=np.int32), pc.list_value_length(sample["terms"]).to_numpy())
+    hashes, counts = pc.list_flatten(sample["terms"]).to_numpy().view(_U), pc.list_flatten(sample["counts"]).to_numpy()
+    del sample  # the driver should need little memory
+    known = np.unique(hashes)
+    terms = _with_repeats(rows, np.searchsorted(known, hashes).astype(np.int32), counts, len(known))
+    del rows, hashes, counts
 
     size = len(known) * (1 + len(REPEATS))
     counted = docs.select("text").mapInArrow(partial(_frequencies, known=known), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
