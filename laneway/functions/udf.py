@@ -23,7 +23,7 @@ def register_sql_function(spark: SparkSession, name: str, fn: Callable[..., pd.S
 
 def apply_function(df: DataFrame, fn: Callable[..., pd.Series], inputs: Sequence[str], output: str,
                    returns: str) -> DataFrame:
-    """Add ``output`` = fn(*inputs), evaluated over Arrow batches."""
+    """Add ``output`` = fn(*inputs), evaluated over Arrow batches. Map columns arrive and return as dictionaries."""
     udf = pandas_udf(fn, returns)
     return df.withColumn(output, udf(*[F.col(c) for c in inputs]))
 
@@ -37,6 +37,11 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[p
     return df.mapInPandas(fn, schema)
 
 
+def subtract_counts(counts: pd.Series, minus: pd.Series) -> pd.Series:
+    """The difference of two columns of maps, key by key; a key that one map lacks counts as 0 there."""
+    return pd.Series([{k: a.get(k, 0) - b.get(k, 0) for k in {**a, **b}} for a, b in zip(map(dict, counts), map(dict, minus))], dtype=object)
+
+
 def code_point_length(s: pd.Series) -> pd.Series:
     """Length in Unicode code points; null stays null."""
     return s.map(lambda x: None if x is None else len(x)).astype("Int32")

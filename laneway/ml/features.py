@@ -23,11 +23,14 @@ def sparse_dimension_stats(df: DataFrame, width: int, indices: str = "indices",
     entries = df.select(F.explode(F.arrays_zip(F.col(indices).alias("d"), F.col(values).alias("v"))).alias("e"))
     per_dim = entries.groupBy(F.col("e.d").alias("dimension")).agg(
         F.count(F.lit(1)).alias("k"), F.sum("e.v").alias("s"), F.sum(F.col("e.v") * F.col("e.v")).alias("ss"),
+        (F.var_pop("e.v") * F.count(F.lit(1))).alias("spread"),
         F.sum(F.abs("e.v")).alias("l1"), F.max("e.v").alias("mx"))
     dims = df.sparkSession.range(width).select(F.col("id").cast("int").alias("dimension"))
     n = F.lit(float(n_rows))
     s, ss = F.coalesce("s", F.lit(0.0)), F.coalesce("ss", F.lit(0.0))
-    variance = F.when(n > 1, (ss - s * s / n) / (n - 1))
+    # Squared deviations of the present entries, plus those that the zeros add; sums of large squares would lose the digits that matter.
+    zeros = s * s / F.col("k") * (n - F.col("k")) / n
+    variance = F.when(n > 1, F.coalesce(F.col("spread") + zeros, F.lit(0.0)) / (n - 1))
     mx = F.when(F.coalesce("k", F.lit(0)) < n_rows, F.greatest(F.coalesce("mx", F.lit(0.0)), F.lit(0.0))) \
         .otherwise(F.col("mx"))
     return dims.join(per_dim, "dimension", "left").select(

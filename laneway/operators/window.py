@@ -57,7 +57,7 @@ def row_index(df: DataFrame, index_col: str = "row_index", order_cols: Sequence[
     Only one small row per split is aggregated globally.
     """
     if order_cols:
-        return df.withColumn(index_col, F.row_number().over(Window.orderBy(*order_cols)) - 1)
+        return global_position(df, [F.col(c) for c in order_cols], index_col).withColumn(index_col, F.col(index_col) - 1)
     try:
         tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
                            F.col("_metadata.file_block_start").alias("__block"),

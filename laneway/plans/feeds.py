@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneway.schemas import SERVICE_AREAS, STATION_LOCATIONS
-from laneway.session import unique_name
+from laneway.operators.layout import compute_once
+from laneway.session import enable_legacy_charsets, unique_name
 from laneway.sinks.warehouse import append_table, table_exists
-from laneway.sources.files import file_inventory, scan_json, scan_named_csv
-from laneway.sources.reports import report_head, scan_report_files, split_report
+from laneway.sources.files import file_inventory, scan_json, scan_named_csv, scan_whole_files, table_from_header_text
+from laneway.sources.reports import path_below, report_head, scan_report_files, split_report
 
 
 def load_place_feeds(spark: SparkSession, station_files: str, area_files: str, table: str | None = None) -> DataFrame:
@@ -48,3 +49,25 @@ def load_report_folder(spark: SparkSession, folder: str, table: str | None = Non
             append_table(rows, target)
         append_table(spark.createDataFrame([(path,) for path in pending], "path string"), done)
     return spark.table(name)
+
+
+def check_report_completeness(spark: SparkSession, folder: str, charset: str = "GBK") -> DataFrame:
+    """Compare the row count in the footer of each report below ``folder`` with its lines, to find reports that arrived incomplete.
+
+    A footer is a last line such as ``(1200 行)``. Lines are those before it. Without a footer, the declared number and the verdict are null.
+    """
+    enable_legacy_charsets(spark)
+    files = compute_once(scan_whole_files(spark, folder, recursive=True), {"text": F.decode(F.col("content").cast("binary"), charset)})
+    ended = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, char_length(text) - 1)")).otherwise(F.col("text"))
+    breaks = F.char_length("body") - F.char_length(F.replace("body", F.lit("\n"), F.lit("")))
+    lines = F.when(F.col("text") == "", 0).otherwise(breaks + 1)
+    footer = F.regexp_extract(F.substring_index("body", "\n", -1), r"\A\(([0-9]+) 行\)\z", 1)
+    read = files.withColumn("body", ended).select(
+        path_below(spark, folder, "path").alias("file_name"), lines.cast("long").alias("lines"), F.nullif(footer, F.lit("")).try_cast("long").alias("declared_lines"))
+    n_lines = F.col("lines") - F.col("declared_lines").isNotNull().cast("long")
+    return read.select("file_name", n_lines.alias("n_lines"), "declared_lines", (n_lines == F.col("declared_lines")).alias("complete"))
+
+
+def load_alias_exports(spark: SparkSession, exports: str) -> DataFrame:
+    """Station aliases from text exports whose first line names the columns; the line may be repeated anywhere."""
+    return table_from_header_text(spark, exports)

@@ -5,11 +5,15 @@ The reports arrive as ``toll_report_lines`` (file name, 1-based line number, raw
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneway import tables
 from laneway.functions.collections import add_maps
+from laneway.functions.udf import apply_function, subtract_counts
 from laneway.operators import aggregate
 from laneway.operators.layout import staged
 from laneway.session import scratch_dir, unique_name
@@ -111,8 +115,8 @@ def trip_duration_by_station_pair(spark: SparkSession, data_dir: str) -> DataFra
                  F.max(dur).alias("max_duration_s")))
 
 
-def vehicle_type_mix_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exit station, passages by vehicle type: a map for days 1-15 plus one for day 16 on, added.
+def half_month_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exit station, a map of passages by vehicle type for days 1-15 of a month and one for day 16 on.
 
     The per-(station, half, type) counts are combined map-side; each collected map holds one entry per
     vehicle type, a small fixed vocabulary.
@@ -125,8 +129,22 @@ def vehicle_type_mix_by_station(spark: SparkSession, data_dir: str) -> DataFrame
         # collect_list skips the nulls of the other half
         return F.map_from_entries(F.collect_list(F.when(F.col("half") == h, F.struct("vehicle_type", "n"))))
 
-    maps = counts.groupBy("exit_station").agg(half_map(1).alias("first_half"), half_map(2).alias("second_half"))
-    return maps.select("exit_station", add_maps("first_half", "second_half").alias("type_counts"))
+    return counts.groupBy("exit_station").agg(half_map(1).alias("first_half"), half_map(2).alias("second_half"))
+
+
+def vehicle_type_mix_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exit station, passages by vehicle type over both halves of the month."""
+    return half_month_type_counts(spark, data_dir).select("exit_station", add_maps("first_half", "second_half").alias("type_counts"))
+
+
+def vehicle_type_shift_by_station(spark: SparkSession, data_dir: str,
+                                  combine: Callable[[pd.Series, pd.Series], pd.Series] = subtract_counts) -> DataFrame:
+    """Per exit station, how its passages by vehicle type changed from the first to the second half of the month.
+
+    ``combine`` gets the maps of the second and the first half and returns one map for each station.
+    """
+    halves = half_month_type_counts(spark, data_dir)
+    return apply_function(halves, combine, ["second_half", "first_half"], "type_shift", "map<string,bigint>").select("exit_station", "type_shift")
 
 
 def type_count_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,3 +238,41 @@ WITH h AS (SELECT DISTINCT file_name, line FROM (
 SELECT l.file_name, l.line_no, l.line FROM toll_report_lines l
 WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.file_name = l.file_name AND h.line = l.line)
 """
+
+
+def passages_with_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages with a known exit time and the day of it."""
+    return typed_toll_passages(spark, data_dir).where(F.col("exit_time").isNotNull()).select(
+        "file_name", "line_no", "plate", "entry_station", "exit_station", "vehicle_type", F.to_date("exit_time").alias("exit_day"))
+
+
+def append_passages_by_day(spark: SparkSession, data_dir: str, table: str, after: str = "2024-03-15") -> DataFrame:
+    """Append the passages that left after a day to a table partitioned by exit_day, and return the whole table."""
+    warehouse.append_to_partitions(passages_with_day(spark, data_dir).where(F.col("exit_day") > F.lit(after).cast("date")), table)
+    return spark.table(table)
+
+
+def peak_vehicles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles on the network in each clock hour, and the most at the same moment.
+
+    A passage counts from its entry until before its exit; records equal in all fields are one passage. Entries and exits are
+    netted per moment and run up within each minute, then minutes within the hour, so that no task holds more than a minute.
+    """
+    once = report_records(spark, data_dir).dropDuplicates(REPORT_COLUMNS)
+    trips = typed_passages(once).where("exit_time > entry_time").select("entry_time", "exit_time")
+    last = F.date_trunc("hour", F.expr("exit_time - INTERVAL 1 MICROSECOND"))
+    hours = F.sequence(F.date_trunc("hour", "entry_time").cast("timestamp_ntz"), last.cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+    touched = trips.select("entry_time", F.explode(hours).alias("hour_start")).groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("passages"), F.count_if(F.col("entry_time") < F.col("hour_start")).alias("carried"))
+
+    # A vehicle that leaves at the very start of an hour is not carried into it, so its exit changes nothing there.
+    entries = trips.select(F.col("entry_time").alias("at"), F.lit(1).alias("change"))
+    exits = trips.where(F.col("exit_time") != F.date_trunc("hour", "exit_time")).select("exit_time", F.lit(-1))
+    moments = entries.union(exits).groupBy("at").agg(F.sum("change").alias("change")).withColumn("minute", F.date_trunc("minute", "at"))
+    run = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    minutes = moments.withColumn("run", run).groupBy("minute").agg(F.sum("change").alias("change"), F.max("run").alias("top")) \
+        .withColumn("hour_start", F.date_trunc("hour", "minute").cast("timestamp_ntz"))
+    earlier = Window.partitionBy("hour_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    tops = minutes.withColumn("top", F.col("top") + F.coalesce(F.sum("change").over(earlier), F.lit(0))).groupBy("hour_start").agg(F.max("top").alias("top"))
+    peak = F.col("carried") + F.greatest(F.lit(0), F.col("top"))
+    return touched.join(tops, "hour_start", "left").select("hour_start", "passages", peak.alias("peak"))

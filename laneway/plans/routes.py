@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.functions.geo import haversine_m
 from laneway.operators import aggregate, relational, window
+from laneway.operators.relational import sql_over_views
 
 ROUTE_COLUMNS = ["id", "en_raw_name", "ex_raw_name", "province_code", "trips"]
 
@@ -153,6 +154,28 @@ def route_endpoint_distance(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.round(haversine_m("lng1", "lat1", "lng2", "lat2"), 4).alias("distance_m"))
 
 
+#: Views that reports on routes can use, beside ``routes`` and ``endpoints``.
+ROUTE_REPORT_VIEWS = {
+    "resolved": "SELECT DISTINCT id FROM endpoints",
+    "analysed": "SELECT r.*, e.id IS NOT NULL AS is_resolved FROM routes r LEFT JOIN resolved e ON r.id = e.id",
+}
+PROVINCE_ROUTE_QUERY = """
+SELECT province_code, count(*) AS routes, sum(trips) AS trips, count_if(is_resolved) AS resolved_routes,
+       coalesce(sum(trips) FILTER (WHERE is_resolved), 0) AS resolved_trips,
+       count_if(NOT is_resolved AND trips >= :min_trips) AS urgent_routes
+FROM analysed GROUP BY province_code
+"""
+
+
+def province_route_report(spark: SparkSession, data_dir: str, query: str = PROVINCE_ROUTE_QUERY, min_trips: int = 100) -> DataFrame:
+    """Per province, all routes and those between known stations, and the busy ones (``min_trips``) whose names need mending first.
+
+    ``query`` may be any SQL over the views ``routes``, ``endpoints``, ``resolved`` and ``analysed``.
+    """
+    return sql_over_views(spark, query, {"min_trips": min_trips}, ROUTE_REPORT_VIEWS,
+                          routes=routes(spark, data_dir), endpoints=route_endpoints(spark, data_dir))
+
+
 def routes_with_placeholder_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes whose entry or exit raw name contains an ASCII digit (placeholder stations)."""
     r = routes(spark, data_dir)
@@ -252,3 +275,11 @@ def enrich_endpoints(df: DataFrame, dim: DataFrame) -> DataFrame:
     """Look up both ends of each route in an alias dimension by (raw name, province); routes missing
     either end are dropped."""
     return resolve_endpoints(df, dim)
+
+
+PROVINCE_ROUTE_REPORT_SQL = f"""
+SELECT province_code, COUNT(*) AS routes, SUM(trips) AS trips, COUNT(*) FILTER (WHERE known) AS resolved_routes,
+       COALESCE(SUM(trips) FILTER (WHERE known), 0) AS resolved_trips, COUNT(*) FILTER (WHERE NOT known AND trips >= 100) AS urgent_routes
+FROM (SELECT *, id IN (SELECT id FROM ({ROUTE_ENDPOINTS_SQL})) AS known FROM route_freq)
+GROUP BY province_code
+"""

@@ -3,6 +3,8 @@ and vehicle kind classification and clustering from axles, weight and length (de
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.ml import models
 from laneway.ml.features import WoeEncoder, fit_woe_maps, sparse_dimension_stats, split_by_key
-from laneway.ml.regression import coefficient_table, fit_least_squares, linear_prediction, regression_metrics
+from laneway.ml.regression import (
+    coefficient_table, cross_validated_errors, fit_least_squares, grams_by_fold, linear_prediction, regression_metrics)
 from laneway.session import scratch_dir
 from laneway.sources.files import scan_libsvm
 from laneway.sources.samples import data_set, parse_labeled_vectors, parse_sparse_records, to_feature_vector
@@ -151,6 +154,20 @@ def fee_elastic_net(spark: SparkSession, data_dir: str, reg: float = 0.3, l1_rat
     return head.unionByName(resid)
 
 
+def fee_penalty_selection(spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.03, 0.1, 0.3, 1.0, 3.0), l1_ratio: float = 0.8,
+                          folds: int = 5, path: str | None = None) -> DataFrame:
+    """Choose the penalty of the fee model by cross-validation; the model fitted with it on all rows is saved to ``path``.
+
+    The samples are read once for all folds and penalties: what the fits need of a fold is a small matrix of sums.
+    """
+    rows, width = _fee_rows(spark, data_dir)
+    errors = cross_validated_errors(grams_by_fold(rows, width, F.pmod("line_no", F.lit(folds))), penalties, l1_ratio)
+    best = min(errors, key=lambda p: (errors[p], -p))
+    vectors = rows.select("label", to_feature_vector(width).alias("features"))
+    models.fit_elastic_net(vectors, best, l1_ratio).save(path or scratch_dir(spark, "fee-model"))
+    return spark.createDataFrame([(float(p), e, p == best) for p, e in errors.items()], "penalty double, mean_rmse double, chosen boolean")
+
+
 def fee_glm(spark: SparkSession, data_dir: str, reg: float = 0.3, max_iter: int = 10) -> DataFrame:
     """Gaussian identity-link GLM of fee: per term coefficient, standard error, t and p value, with the
     model's dispersion, deviances, residual degrees of freedom and AIC on every row."""

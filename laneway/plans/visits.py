@@ -6,16 +6,20 @@ msg_offset) identifies a message and re-read copies of a message must count once
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneway import tables
 from laneway.functions.text import count_char, space_tokens, user_ids
+from laneway.functions.udf import map_batches
 from laneway.operators import aggregate, window
+from laneway.operators.layout import balanced_partitions
+from laneway.session import scratch_dir
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 
@@ -40,6 +44,73 @@ def day_user_messages(visits: DataFrame) -> DataFrame:
     return day_user_ids(visits, keep_message_key=True).dropDuplicates(MESSAGE_KEY + ["user_id"])
 
 
+def partition_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number, rows and distinct values of one partition, whose rows are sorted by ``value``."""
+    number, rows, values, last = None, 0, 0, pd.Series([], dtype=object)
+    for batch in batches:
+        if len(batch):
+            number, rows = batch["partition_index"].iloc[0], rows + len(batch)
+            value = pd.concat([last, batch["value"]], ignore_index=True)
+            before = value.shift(1)
+            new = ~((value == before) | (value.isna() & before.isna()))
+            values += int(new.iloc[len(last):].sum()) + (0 if len(last) or new.iloc[0] else 1)
+            last = value.tail(1)
+    if number is not None:
+        yield pd.DataFrame({"partition": [number], "n_rows": [rows], "n_values": [values]})
+
+
+def balance_visit_partitions(spark: SparkSession, data_dir: str, n: int = 16, path: str | None = None) -> DataFrame:
+    """Write the visit log in ``n`` even partitions, and compare their sizes with a layout by value.
+
+    By value, the partition with the most frequent user holds far more rows than others; the balanced layout spreads
+    the rows of such users.
+    """
+    log = visit_log(spark, data_dir)
+    balanced = balanced_partitions(log, "value", n)
+    balanced.write.parquet(path or scratch_dir(spark, "balanced-visits"))
+    sizes = None
+    for layout, rows in (("by_value", log.repartition(n, "value")), ("balanced", balanced)):
+        counted = map_batches(rows.select("value").sortWithinPartitions("value"), partition_sizes, "partition int, n_rows bigint, n_values bigint", with_partition_index=True)
+        every = spark.range(n).select(F.lit(layout).alias("layout"), F.col("id").cast("int").alias("partition")).join(counted, "partition", "left") \
+            .select("layout", "partition", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_values", F.lit(0)).alias("n_values"))
+        sizes = every if sizes is None else sizes.unionByName(every)
+    return sizes
+
+
+def replay_start_offsets(spark: SparkSession, data_dir: str, since: str = "2024-03-20 00:00:00") -> DataFrame:
+    """The offset in each topic partition from which a replay misses nothing since a time, and how many messages follow.
+
+    -1 means that there is nothing to replay, as in Kafka's starting offsets; see ``streaming.sources.offsets_by_partition``.
+    """
+    log = visit_log(spark, data_dir).groupBy(*MESSAGE_KEY).agg(F.max("msg_ts").alias("msg_ts"))
+    recent = F.when(F.col("msg_ts") >= F.lit(since).cast("timestamp_ntz"), F.col("msg_offset"))
+    starts = log.groupBy("topic", "kafka_partition").agg(F.coalesce(F.min(recent), F.lit(-1)).alias("start_offset"))
+    after = (F.col("start_offset") >= 0) & (F.col("msg_offset") >= F.col("start_offset"))
+    return log.join(F.broadcast(starts), ["topic", "kafka_partition"]).groupBy("topic", "kafka_partition", "start_offset").agg(
+        F.count_if(after).alias("messages"))  # one row per topic partition is small
+
+
+def visit_sessions(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """The visits of each user in sessions that end after more than ``minutes`` without a message.
+
+    Messages are grouped within each user and hour first. What is left of a user, a few parts for each hour, is then joined across
+    hours, so a user with a large share of all messages doesn't fill one task.
+    """
+    ids = visit_log(spark, data_dir).select(*MESSAGE_KEY, "msg_ts", F.explode(user_ids("value")).alias("user_id")).dropDuplicates([*MESSAGE_KEY, "user_id"])
+    gap = F.expr(f"INTERVAL {int(minutes)} MINUTES")
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(start, end)
+        opens = F.coalesce(F.col(start) > F.lag(end).over(order) + gap, F.lit(True))
+        return rows.withColumn("__opens", opens.cast("int")).withColumn("__session", F.sum("__opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    hours = ids.withColumn("__hour", F.date_trunc("hour", "msg_ts"))
+    parts = numbered(hours, ["user_id", "__hour"], "msg_ts", "msg_ts").groupBy("user_id", "__hour", "__session").agg(
+        F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last"), F.count(F.lit(1)).alias("n")).drop("__session")
+    return numbered(parts, ["user_id"], "first", "last").groupBy("user_id", "__session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("messages")).drop("__session")
+
+
 def new_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users counted on the calendar day they first appear in the visit log."""
     return aggregate.new_users_per_day(day_user_ids(visit_log(spark, data_dir)), "user_id", "day")
@@ -164,7 +235,7 @@ def late_visit_messages(spark: SparkSession, data_dir: str, block: int = 100_000
 # Expected results of the visit jobs as SQL (DuckDB dialect, tables as views).
 
 _IDS_SQL = """
-    SELECT topic, kafka_partition, msg_offset, CAST(msg_ts AS DATE) AS day,
+    SELECT topic, kafka_partition, msg_offset, msg_ts, CAST(msg_ts AS DATE) AS day,
            unnest(list_filter(string_split(value, ' '), lambda x: x <> '')) AS user_id
     FROM visit_messages
 """
@@ -246,3 +317,18 @@ FROM (SELECT *, MAX(msg_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY m
             FROM visit_messages))
 WHERE msg_ts < prior_max_ts
 """
+
+REPLAY_START_OFFSETS_SQL = """
+WITH log AS (SELECT topic, kafka_partition, msg_offset, MAX(msg_ts) AS msg_ts FROM visit_messages GROUP BY ALL),
+starts AS (SELECT topic, kafka_partition, COALESCE(MIN(msg_offset) FILTER (WHERE msg_ts >= TIMESTAMP '2024-03-20 00:00:00'), -1) AS start_offset
+           FROM log GROUP BY ALL)
+SELECT topic, kafka_partition, start_offset, COUNT(*) FILTER (WHERE start_offset >= 0 AND msg_offset >= start_offset) AS messages
+FROM log JOIN starts USING (topic, kafka_partition) GROUP BY ALL
+"""
+
+VISIT_SESSIONS_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts, user_id FROM ({_IDS_SQL})),
+opened AS (SELECT *, COALESCE(msg_ts > LAG(msg_ts) OVER (PARTITION BY user_id ORDER BY msg_ts) + INTERVAL 30 MINUTE, TRUE) AS opens FROM m),
+numbered AS (SELECT *, SUM(CAST(opens AS INT)) OVER (PARTITION BY user_id ORDER BY msg_ts) AS session FROM opened)
+SELECT user_id, MIN(msg_ts) AS session_start, MAX(msg_ts) AS session_end, COUNT(*) AS messages FROM numbered GROUP BY user_id, session
+"""

@@ -61,9 +61,12 @@ def scan_encoded_text(spark: SparkSession, path: str, charset: str = "GBK") -> D
     return raw.select(F.regexp_replace(text, "\r$", "").alias("value"))
 
 
-def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One (path, content) row per file."""
-    return spark.read.text(path, wholetext=True).select(
+def scan_whole_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """One (path, content) row per file, whatever its line ends; gzip is unpacked. ``recursive``: files at every depth.
+
+    Cast ``content`` to binary to decode text that isn't UTF-8.
+    """
+    return spark.read.option("recursiveFileLookup", recursive).text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
@@ -98,11 +101,17 @@ def scan_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 def table_from_header_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """The first line names the columns; every line equal to it is dropped; no quoting, all strings.
 
-    Only the header line comes to the driver.
+    Only a line feed ends a line. Only the header line comes to the driver. Files without any line give a table without
+    columns; with a header alone, one without rows.
     """
-    lines = spark.read.text(path)
-    header = lines.first()["value"]
+    lines = spark.read.option("lineSep", "\n").text(path)
+    first = lines.first()
+    if first is None:
+        return empty_table(spark)
+    header = first["value"]
     names = header.split(sep)
+    if lines.where(F.col("value") != header).isEmpty():
+        return empty_table(spark, names)
     parts = F.split(F.col("value"), _regex_quote(sep))
     return lines.where(F.col("value") != header).select(
         *[F.get(parts, i).alias(n) for i, n in enumerate(names)])

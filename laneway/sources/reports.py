@@ -11,7 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneway.functions.text import field_tokens
@@ -38,17 +38,21 @@ def decode_and_tokenize(lines: DataFrame, charset: str = "GBK", binary_col: str
     return compute_once(with_text, {"tokens": field_tokens("text")})
 
 
+def path_below(spark: SparkSession, folder: str, path_col: str) -> Column:
+    """The part of a file's path below ``folder``, as it was written."""
+    encoded = F.replace(F.col(path_col), F.lit("+"), F.lit("%2B"))  # a plus sign means itself in paths
+    return F.substring(F.url_decode(encoded), len(qualified_path(spark, folder).rstrip("/")) + 2, 1 << 30)
+
+
 def scan_report_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
     """The raw lines of the gzipped reports at ``paths`` as (file_name, line_no, line).
 
     ``file_name`` is the path below ``folder``. ``line_no`` rises along each file but has gaps. Only a line feed ends a
     line.
     """
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # a plus sign means itself in paths
-    root = qualified_path(spark, folder).rstrip("/") + "/"
     escaped = [re.sub(r"([\\[\]{}*?])", r"\\\1", path) for path in paths]
     return spark.read.option("lineSep", "\n").text(escaped).select(
-        F.substring(F.url_decode(encoded), len(root) + 1, 1 << 30).alias("file_name"),
+        path_below(spark, folder, "_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"), F.col("value").cast("binary").alias("line"))
 
 

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneway.functions.text import space_tokens, user_ids
-from laneway.streaming.batches import read_batches, write_batch
+from laneway.streaming.batches import read_batches, resumable_stream, write_batch
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
-    w = w.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    return w.start()
+    return resumable_stream(df, checkpoint, fn, trigger, mode)
 
 
 def start_running_distinct_users(stream: DataFrame, sink: str, checkpoint: str,
