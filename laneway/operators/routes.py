@@ -38,6 +38,28 @@ def segment_lengths(points: Column) -> Column:
                       lambda a, b: haversine_m(a["lng"], a["lat"], b["lng"], b["lat"]))
 
 
+def unserved_stretches(df: DataFrame, points: str = "points", served: str = "served") -> DataFrame:
+    """Adds the length of each line and of its stretches away from any place, in metres.
+
+    ``served`` holds the 0-based positions of the points that have a place nearby (null: none). A stretch is a run of
+    points between two of them. Adds ``length_m``, ``unserved_m`` (all stretches) and ``longest_gap_m`` (the
+    longest one); segments that end at a served point belong to no stretch. Each row's segments are measured and added
+    up once, so the work grows with the number of points.
+    """
+    def add_up(lengths: Column) -> Column:
+        return F.aggregate(lengths, F.lit(0.0), lambda total, d: total + d)
+
+    size = F.size(points)
+    near = F.sort_array(F.array_distinct(F.coalesce(served, F.array().cast("array<int>"))))
+    measured = compute_once(df, {"__seg": segment_lengths(F.col(points)), "__from": F.concat(F.array(F.lit(-1)), near), "__to": F.concat(near, F.array(size))})
+    gaps = F.zip_with("__from", "__to", lambda a, b: add_up(F.slice("__seg", a + 2, F.greatest(b - a - 2, F.lit(0)))))
+    summed = compute_once(measured, {"length_m": add_up(F.col("__seg")), "__gaps": gaps})
+    return summed.withColumns({
+        "unserved_m": F.least("length_m", add_up(F.col("__gaps"))),  # sums in another order may differ in the last digit
+        "longest_gap_m": F.least("length_m", F.array_max("__gaps")),
+    }).drop("__seg", "__from", "__to", "__gaps")
+
+
 def segment_profile(df: DataFrame, points: str = "points", k: int = 5, threshold_m: float = 200.0) -> DataFrame:
     """Adds ``n_segments``, ``longest_m`` (the k longest segments, descending) and ``share_over_200m``
     (segments strictly longer than the threshold over all segments; null without segments).

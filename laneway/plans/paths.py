@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from laneway import tables
 from laneway.ml import models
 from laneway.operators.layout import compute_once, materialize
-from laneway.operators.routes import extract_polylines, places_near_routes, route_overlap, segment_profile
+from laneway.operators.routes import extract_polylines, places_near_routes, route_overlap, segment_profile, unserved_stretches
 from laneway.plans import routes
 from laneway.session import unique_name
 from laneway.sinks import warehouse
@@ -145,6 +145,16 @@ def route_line_service_area_counts(spark: SparkSession, data_dir: str, radius_m:
     return lines.select("id", "lineId", "stationId1", "stationId2", F.coalesce("n_service_areas", F.lit(0)).alias("n_service_areas"))
 
 
+def route_rest_gaps(spark: SparkSession, data_dir: str, radius_m: float = 10_000.0) -> DataFrame:
+    """The stretches of each route line without a service area within ``radius_m``, to place new rest stops."""
+    points = line_points(spark, data_dir).select("id", to_points(F.col("__pts")).alias("points"))
+    vertices = points.select("id", F.posexplode("points").alias("position", "p")).select("id", "position", "p.lng", "p.lat")
+    served = places_near_routes(vertices, service_area_places(spark, data_dir), radius_m).groupBy("id").agg(F.collect_set("position").alias("served"))
+    gaps = unserved_stretches(points.join(served, "id", "left"))
+    return located_routes(spark, data_dir).join(gaps, "id").select(
+        "id", "lineId", "stationId1", "stationId2", "length_m", "unserved_m", "longest_gap_m")
+
+
 def service_area_traffic(spark: SparkSession, data_dir: str, radius_m: float = 10_000.0) -> DataFrame:
     """Routes that pass each service area and the sum of their trips, to plan its capacity."""
     near = areas_near_lines(spark, data_dir, line_points(spark, data_dir), radius_m)

@@ -127,6 +127,40 @@ def test_areas_per_line_and_lines_per_area(spark, sf_mid):
         {area: (len(ids), sum(trips[i] for i in ids)) for area, ids in want.items()}
 
 
+def test_rest_gaps_equal_a_walk_along_each_line(spark, sf_mid):
+    areas = [(a.lng, a.lat) for a in spark.read.parquet(f"{sf_mid}/service_areas.parquet").collect() if a.lng is not None and a.lat is not None]
+    lines = {r.id: [tuple(map(float, p.split(","))) for p in r["__pts"]] for r in paths.line_points(spark, sf_mid).collect()}
+    got = paths.route_rest_gaps(spark, sf_mid).collect()
+    located = {r.id for r in paths.located_routes(spark, sf_mid).collect()}
+    assert {r.id for r in got} == located & set(lines)
+    for r in got:
+        points, gaps, at = lines[r.id], [0.0], None
+        for p in points:
+            if any(hav(*p, *a) < 10_000 for a in areas):
+                at = None
+                continue
+            if at is None:
+                gaps.append(0.0)
+            else:
+                gaps[-1] += hav(*at, *p)
+            at = p
+        length = sum(hav(*a, *b) for a, b in zip(points, points[1:]))
+        assert (r.length_m, r.unserved_m, r.longest_gap_m) == pytest.approx((length, sum(gaps), max(gaps)))
+        assert r.longest_gap_m <= r.unserved_m <= r.length_m
+    assert any(0 < r.longest_gap_m < r.unserved_m < r.length_m for r in got)
+
+
+def test_unserved_stretches_of_short_lines(spark):
+    from laneway.operators.routes import unserved_stretches
+    a, b, c = (0.0, 0.0), (1.0, 0.0), (2.0, 0.0)
+    df = spark.createDataFrame([(1, [a, b, c], None), (2, [a, b, c], [1]), (3, [a], None), (4, [a, b], [0, 1]), (5, [], None), (6, [a, b, c], [0, 0])],
+                               "id int, points array<struct<lng:double,lat:double>>, served array<int>")
+    degree = hav(*a, *b)
+    got = {r.id: (r.length_m, r.unserved_m, r.longest_gap_m) for r in unserved_stretches(df).collect()}
+    want = {1: (2, 2, 2), 2: (2, 0, 0), 3: (0, 0, 0), 4: (1, 0, 0), 5: (0, 0, 0), 6: (2, 1, 1)}
+    assert got == {k: pytest.approx(tuple(degree * x for x in v)) for k, v in want.items()}
+
+
 def test_places_across_longitude_180(spark):
     from laneway.operators.routes import places_near_routes
     points = spark.createDataFrame([(1, 179.98, 10.0), (2, -179.98, 10.0), (3, 0.0, 10.0)], "id int, lng double, lat double")
