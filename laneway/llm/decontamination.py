@@ -27,14 +27,56 @@ from laneway.operators.layout import staged
 PASS_BYTES = 16 << 20
 
 
-def _word_runs(texts: text.Texts, tile: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, text and place in the text of each run of ``tile`` words, and the number of words of each text."""
-    texts = text.Texts(texts.first_row, texts.offsets, text.LOWER[texts.data])
-    words = text.words(texts, text.NOT_ALPHANUMERIC)
-    runs = text.Sequence(text.Sequence(text.BYTE_CODES[texts.data]).hashes(words.starts, words.ends)).windows(tile)
-    rows = text.rows_of(words.rows)
-    whole = np.flatnonzero(rows[: len(runs)] == rows[tile - 1:]) if len(runs) else np.zeros(0, np.int64)
-    return runs[whole], rows[whole], whole - words.rows[rows[whole]], np.diff(words.rows)
+#: Scripts written without spaces between words (first and last code point): South-East Asian ones, kana and Chinese characters.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+
+
+def _split_unspaced(data: np.ndarray, words: text.Words, offsets: np.ndarray) -> text.Words:
+    """The same words, but each character of a script without spaces is a word of its own."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return words
+    wide = data[lead] >= 0xF0
+    code = data[lead].astype(np.int64) & np.where(wide, 0x07, 0x0F)
+    for n in (1, 2):
+        code = code << 6 | data[lead + n] & 0x3F
+    code[wide] = code[wide] << 6 | data[lead[wide] + 3] & 0x3F
+    alone = np.any([(code >= first) & (code <= last) for first, last in UNSPACED], axis=0)
+    begin, end = lead[alone], lead[alone] + np.where(wide[alone], 4, 3)
+    starts = np.union1d(np.union1d(words.starts, begin), np.setdiff1d(end, words.ends))
+    ends = np.union1d(np.union1d(words.ends, end), np.setdiff1d(begin, words.starts))
+    return text.Words(starts, ends, np.searchsorted(starts, offsets))
+
+
+class _Wording:
+    """The words of some texts, compared without case and ASCII punctuation."""
+
+    def __init__(self, texts: text.Texts):
+        data = text.LOWER[texts.data]
+        lower = text.Texts(texts.first_row, texts.offsets, data)
+        self._texts, self._words = lower, _split_unspaced(data, text.words(lower, text.NOT_ALPHANUMERIC), texts.offsets)
+        self._sequence = text.Sequence(text.Sequence(text.BYTE_CODES[data]).hashes(self._words.starts, self._words.ends))
+        self.sizes = np.diff(self._words.rows)
+
+    def runs(self, tile: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash, text and place in the text of each run of ``tile`` words."""
+        runs, rows = self._sequence.windows(tile), text.rows_of(self._words.rows)
+        whole = np.flatnonzero(rows[: len(runs)] == rows[tile - 1:]) if len(runs) else np.zeros(0, np.int64)
+        return runs[whole], rows[whole], whole - self._words.rows[rows[whole]]
+
+    def short_texts(self, tile: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and text of each text that has words, but fewer than ``tile``."""
+        rows = np.flatnonzero((self.sizes > 0) & (self.sizes < tile))
+        return self._sequence.hashes(self._words.rows[rows], self._words.rows[rows + 1]), rows
+
+    def short_lines(self, tile: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for each line of a text."""
+        breaks = np.flatnonzero((self._texts.data == 10) | (self._texts.data == 13))
+        edges = np.union1d(self._texts.offsets, breaks)
+        bounds = np.searchsorted(self._words.starts, edges)
+        lines = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < tile))
+        rows = np.searchsorted(self._words.rows, bounds[lines], side="right") - 1
+        return self._sequence.hashes(bounds[lines], bounds[lines + 1]), rows
 
 
 def tiles(seeds: list[tuple[int, int]], tile: int) -> list[tuple[int, int, int]]:
@@ -79,19 +121,33 @@ class Items:
     runs: np.ndarray
     items: np.ndarray
     places: np.ndarray
+    short: dict[int, list[int]]
     tile: int
     coverage: float
 
     @classmethod
     def build(cls, ids: list, contents: list, tile: int, coverage: float) -> Items:
-        parts = [(*_word_runs(texts, tile), texts.first_row) for texts in text.slices(pa.array(contents or [""], pa.string()), PIECE)]
-        runs, items, places = (np.concatenate(x) for x in ([p[0] for p in parts], [p[1] + p[4] for p in parts], [p[2] for p in parts]))
+        parts, sizes, short = [], [], {}
+        for texts in text.slices(pa.array(contents or [""], pa.string()), PIECE):
+            wording = _Wording(texts)
+            runs, rows, places = wording.runs(tile)
+            parts.append((runs, rows + texts.first_row, places))
+            sizes.append(wording.sizes)
+            for run, row in zip(*(x.tolist() for x in wording.short_texts(tile))):
+                short.setdefault(run, []).append(row + texts.first_row)
+        runs, items, places = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(runs, kind="stable")
-        return cls(ids, np.concatenate([p[3] for p in parts]), runs[order], items[order], places[order], tile, coverage)
+        return cls(ids, np.concatenate(sizes), runs[order], items[order], places[order], short, tile, coverage)
 
     def found_in(self, texts: text.Texts) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item, coverage, number of tiles and words of the longest, for each item that a text contains."""
-        runs, rows, places, _ = _word_runs(texts, self.tile)
+        wording = _Wording(texts)
+        if self.short:
+            found = {(row, item) for runs, rows in (wording.short_texts(self.tile), wording.short_lines(self.tile))
+                     for run, row in zip(runs.tolist(), rows.tolist()) for item in self.short.get(run, ())}
+            for row, item in sorted(found):
+                yield row, item, 1.0, 1, int(self.sizes[item])
+        runs, rows, places = wording.runs(self.tile)
         first, last = np.searchsorted(self.runs, runs, "left"), np.searchsorted(self.runs, runs, "right")
         hits = np.flatnonzero(last > first)
         if not len(hits):
@@ -147,9 +203,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tile: int = 5, cov
 
     ``docs`` has a long doc_id and a text, ``benchmark`` a long item_id and a text; other columns are ignored. An
     item is contained if tiles of at least ``tile`` words cover the share ``coverage`` of its words. Words are
-    compared without case (A to Z) and ASCII punctuation. Returns one row per pair, repeated rows included: doc_id,
-    item_id, coverage, n_tiles, longest_tile (words). Null texts and items with fewer than ``tile`` words match
-    nothing; null ids are kept.
+    compared without case (A to Z) and ASCII punctuation; in scripts without spaces, each character counts as a word. An
+    item with fewer than ``tile`` words is contained if it is a whole line or the whole text of a document: in
+    running text, so few words are no sign of a copy. Returns one row per pair, repeated rows included: doc_id,
+    item_id, coverage, n_tiles, longest_tile (words). Null texts and texts without words match nothing; null ids are kept.
     """
     found = None
     for items in _passes(benchmark, tile, coverage):
