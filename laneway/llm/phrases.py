@@ -40,12 +40,19 @@ def _labels(texts: text.Texts, langs: np.ndarray) -> tuple[text.Texts, text.Word
     words = text.words(texts, BETWEEN)
     rows = text.rows_of(words.rows)
     labels = text.mix(text.word_hashes(texts, words) ^ langs[rows])
-    breaks = np.concatenate([[0], np.cumsum(BREAKS[texts.data])])
+    begins = np.zeros(len(labels) + 1, bool)
+    begins[np.searchsorted(words.starts, np.flatnonzero(BREAKS[texts.data]))] = True
     follows = np.zeros(len(labels), bool)
-    follows[:-1] = (rows[1:] == rows[:-1]) & (breaks[words.starts[1:]] == breaks[words.starts[:-1]])
+    follows[:-1] = (rows[1:] == rows[:-1]) & ~begins[1:-1]
     return texts, words, labels, follows
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in the order of their first appearance, and the place among them of each value."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
 def _languages(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The language of each row and a hash of it, unlike that of a word with the same letters."""
     column = column.fill_null("und")
@@ -63,7 +70,8 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text.slices(batch.column(0), PIECE):
             own = hashes[texts.first_row: texts.first_row + len(texts)]
             lowered, words, labels, _ = _labels(texts, own)
-            known, first, counts = np.unique(labels, return_index=True, return_counts=True)
+            known, places = _numbered(labels)
+            counts, first = np.bincount(places), np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
             data = lowered.data.tobytes()
             spelled = pa.array([data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], pa.binary()).cast(pa.string())
             rows = np.searchsorted(words.rows, first, side="right") - 1 + texts.first_row
@@ -80,7 +88,7 @@ def _automata(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
         hashes = _languages(batch.column(1))[1]
         for texts in text.slices(batch.column(0), PIECE):
             _, _, labels, follows = _labels(texts, hashes[texts.first_row: texts.first_row + len(texts)])
-            known, words = np.unique(labels, return_inverse=True)
+            known, words = _numbered(labels)
             at = np.flatnonzero(follows)
             if not len(at):
                 continue
