@@ -22,6 +22,8 @@ from laneway.operators.layout import balanced_partitions
 from laneway.session import scratch_dir
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
+#: Visits (a user id in a message) that one task groups into sessions.
+VISITS_PER_TASK = 250_000
 
 
 def visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +96,14 @@ def visit_sessions(spark: SparkSession, data_dir: str, minutes: int = 30) -> Dat
     """The visits of each user in sessions that end after more than ``minutes`` without a message.
 
     Messages are grouped within each user and hour first. What is left of a user, a few parts for each hour, is then joined across
-    hours, so a user with a large share of all messages doesn't fill one task.
+    hours, so a user with a large share of all messages doesn't fill one task. The number of tasks grows with the log, so that the
+    memory of each does not.
     """
-    ids = visit_log(spark, data_dir).select(*MESSAGE_KEY, "msg_ts", F.explode(user_ids("value")).alias("user_id")).dropDuplicates([*MESSAGE_KEY, "user_id"])
+    log = visit_log(spark, data_dir)
+    visits = log.agg(F.sum(F.size(user_ids("value")).cast("long"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, visits // VISITS_PER_TASK + 1)
+    ids = log.select(*MESSAGE_KEY, "msg_ts", F.explode(user_ids("value")).alias("user_id")).repartition(
+        tasks, *MESSAGE_KEY, "user_id").dropDuplicates([*MESSAGE_KEY, "user_id"])
     gap = F.expr(f"INTERVAL {int(minutes)} MINUTES")
 
     def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
@@ -104,10 +111,10 @@ def visit_sessions(spark: SparkSession, data_dir: str, minutes: int = 30) -> Dat
         opens = F.coalesce(F.col(start) > F.lag(end).over(order) + gap, F.lit(True))
         return rows.withColumn("__opens", opens.cast("int")).withColumn("__session", F.sum("__opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
-    hours = ids.withColumn("__hour", F.date_trunc("hour", "msg_ts"))
+    hours = ids.select("user_id", "msg_ts", F.date_trunc("hour", "msg_ts").alias("__hour")).repartition(tasks, "user_id", "__hour")
     parts = numbered(hours, ["user_id", "__hour"], "msg_ts", "msg_ts").groupBy("user_id", "__hour", "__session").agg(
         F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last"), F.count(F.lit(1)).alias("n")).drop("__session")
-    return numbered(parts, ["user_id"], "first", "last").groupBy("user_id", "__session").agg(
+    return numbered(parts.repartition(tasks, "user_id"), ["user_id"], "first", "last").groupBy("user_id", "__session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("messages")).drop("__session")
 
 

@@ -1,4 +1,8 @@
+import datetime as dt
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from laneway.plans import visits
 from oracle import assert_same, duck
@@ -45,3 +49,15 @@ def test_approx_daily_users_within_bound(spark, sf_mid):
 def test_late_messages_match_sql_for_any_block(spark, request, which, block):
     data_dir = request.getfixturevalue(which)
     assert_same(visits.late_visit_messages(spark, data_dir, block), duck(data_dir), visits.LATE_VISIT_MESSAGES_SQL)
+
+
+def test_tasks_for_sessions_grow_with_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(visits, "VISITS_PER_TASK", 40)
+    start = dt.datetime(2024, 3, 1)  # each user comes at 0:00, 0:20 and 1:00, so the last message opens a session
+    rows = [("visits", 0, 3 * n + k, start + dt.timedelta(minutes=m), f"{n} {n + 1000}") for n in range(200) for k, m in enumerate((0, 20, 60))]
+    schema = "topic string, kafka_partition int, msg_offset long, msg_ts timestamp_ntz, value string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "visit_messages.parquet"))
+    found = visits.visit_sessions(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((r.session_start, r.session_end, r.messages) for r in found) == {
+        (start, start + dt.timedelta(minutes=20), 2): 400, (start + dt.timedelta(hours=1),) * 2 + (1,): 400}
+    assert len({r.task for r in found}) > 20
