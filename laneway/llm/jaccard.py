@@ -3,7 +3,8 @@
 Each document is a row with a one for every shingle it has, so the product of two rows is their overlap. Sizes bound
 what an overlap must be, and that keeps the product small:
 
-* a document can only be linked if enough of its shingles occur in another text at all; most documents stop here,
+* two linked documents share many of their shingles with the least hashes, so a document can only be linked if enough of
+  those occur in another text at all; most documents stop here,
 * two linked documents share one of their rarest shingles, so rows without such a link are never multiplied,
 * the rows of a group are multiplied in blocks, and pairs whose sizes or overlap are too far apart are dropped.
 
@@ -64,55 +65,86 @@ def _names(rows: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray,
     return numbers, text.mix(sums[bounds[1:]] - sums[bounds[:-1]] + numbers.astype(_U)).view(np.int64)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _compared(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the least hashes of a set of ``n`` to compare, and how many of them any linked set has among its own.
+
+    Of the shingles two linked sets share, the k least lie within the first n - needed + k of each. Here k is just above
+    n - needed; a linked set may be smaller, which lowers its k.
+    """
+    def needed(n: np.ndarray) -> np.ndarray:
+        return -(-n * percent // 100)
+
+    def least(n: np.ndarray) -> np.ndarray:
+        return np.minimum(needed(n), n - needed(n) + 1)
+
+    return n - needed(n) + least(n), least(needed(n))
+
+
+def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text.slices(batch.column(1), PIECE):
             numbers, names = _names(*_shingles(texts, size), len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0)[texts.first_row: texts.first_row + len(texts)], pa.array(numbers), pa.array(names)], ["doc_id", "n", "name"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[texts.first_row: texts.first_row + len(texts)], pa.array(numbers), pa.array(names),
+                                              pa.array(_compared(numbers, percent)[1])], ["doc_id", "n", "name", "least"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of many texts, one row for each part of the range of hashes.
+def _packed(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The shingles to compare of many texts, one row for each part they are dealt to by hash.
 
     ``hashes`` has them text by text, ``runs`` how many follow each other from each text in ``owners``. A shingle that several of
-    these texts have comes once, without an owner: it is not rare, whatever other tasks find.
+    these texts have comes once, without an owner; ``known`` has the texts with such shingles and ``numbers`` how many each has.
     """
     for batch in batches:
         for texts in text.slices(batch.column(0), PIECE):
             rows, hashes = _shingles(texts, size)
-            _, names = _names(rows, hashes, len(texts))
+            counts, names = _names(rows, hashes, len(texts))
+            place = np.arange(len(rows)) - np.concatenate([[0], np.cumsum(counts)])[rows]
             once = np.zeros(len(names), bool)
             once[np.unique(names, return_index=True)[1]] = True
-            rows, hashes = rows[once[rows]], hashes[once[rows]]
+            chosen = once[rows] & (place < _compared(counts, percent)[0][rows])
+            rows, hashes = rows[chosen], hashes[chosen]
+            if not len(rows):
+                continue
             order = np.argsort(hashes, kind="stable")
             rows, hashes = rows[order], hashes[order]
-            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
-            several = np.diff(np.append(first, len(hashes))) > 1
-            hashes, owners = hashes[first], np.where(several, -1, rows[first])
-            part = ((hashes >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            times = np.diff(np.append(first, len(hashes)))
+            shared = np.bincount(rows[np.repeat(times > 1, times)], minlength=len(names))
+            hashes, owners = hashes[first], np.where(times > 1, -1, rows[first])
+            part = ((hashes & _U(0xFFFFFFFF)) * _U(parts) >> _U(32)).astype(np.int64)  # the upper bits are low in all of them
             order = np.lexsort((owners, part))
             hashes, owners, part = hashes[order], owners[order], part[order]
-            runs = np.flatnonzero(np.concatenate([[True], (owners[1:] != owners[:-1]) | (part[1:] != part[:-1])])) if len(hashes) else first
+            runs = np.flatnonzero(np.concatenate([[True], (owners[1:] != owners[:-1]) | (part[1:] != part[:-1])]))
             lengths = np.diff(np.append(runs, len(hashes))).astype(np.int32)
             named = np.where(owners[runs] < 0, 0, names[owners[runs]])
             present = np.unique(part)
             at, run_at = np.searchsorted(part, np.append(present, parts)), np.searchsorted(part[runs], np.append(present, parts))
+            known = np.flatnonzero(shared)
             yield pa.RecordBatch.from_arrays([
                 pa.array(present.astype(np.int32)),
                 pa.array([hashes[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
-                *(pa.array([x[a:b].tobytes() for a, b in zip(run_at, run_at[1:])], pa.binary()) for x in (named, lengths))], ["part", "hashes", "owners", "runs"])
+                *(pa.array([x[a:b].tobytes() for a, b in zip(run_at, run_at[1:])], pa.binary()) for x in (named, lengths)),
+                *(pa.array([x[known[k::len(present)]].tobytes() for k in range(len(present))], pa.binary()) for x in (names, shared))],
+                ["part", "hashes", "owners", "runs", "known", "numbers"])
 
 
-def _alone(found: pa.Table) -> pa.Table:
-    """How many shingles of each text no other text has, within one part of the range."""
-    hashes, owners, runs = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("hashes", _U), ("owners", np.int64), ("runs", np.int32)))
+def _shared(found: pa.Table) -> pa.Table:
+    """The texts with shingles that another text has too, within one part.
+
+    A text comes once for each such shingle, and with the number of those ``known`` before.
+    """
+    hashes, owners, runs, known, numbers = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (
+        ("hashes", _U), ("owners", np.int64), ("runs", np.int32), ("known", np.int64), ("numbers", np.int64)))
     owner = np.repeat(owners, runs)
-    order = np.argsort(hashes)
+    order = np.lexsort((owner, hashes))
     hashes, owner = hashes[order], owner[order]
+    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])  # copies of a text don't count
+    hashes, owner = hashes[new], owner[new]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    alone = (np.minimum.reduceat(owner, first) == np.maximum.reduceat(owner, first)) & (owner[first] != 0)  # copies of a text don't count
-    names, numbers = np.unique(owner[first][alone], return_counts=True)
-    return pa.table({"name": names, "alone": numbers})
+    texts = np.diff(np.append(first, len(hashes)))
+    names = owner[np.repeat(texts > 1, texts) & (owner != 0)]
+    return pa.table({"name": np.concatenate([names, known]), "shared": np.repeat([1, 0], [len(names), len(known)]),
+                     "known": np.concatenate([np.zeros(len(names), np.int64), numbers])})
 
 
 def _needed(n: F.Column, percent: int) -> F.Column:
@@ -254,12 +286,15 @@ def jaccard_components(docs: DataFrame, shingle: int = 4, percent: int = 85) ->
     has no shingle and is linked with nothing, not even its like. A null doc_id takes part; a group with no other doc_id has a null
     component_id. Shingles are compared by hashes of 64 bits. Every link counts, however many documents share a shingle.
     """
-    sets = staged(docs.select("doc_id", "text").mapInArrow(partial(_sets, size=shingle), "doc_id long, n long, name long"), "jaccard-sets")
+    sets = staged(docs.select("doc_id", "text").mapInArrow(partial(_sets, size=shingle, percent=percent), "doc_id long, n long, name long, least long"), "jaccard-sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
-    texts = docs.select("text").mapInArrow(partial(_packed, size=shingle, parts=total // COUNTED + 1), "part int, hashes binary, owners binary, runs binary")
-    alone = texts.groupBy("part").applyInArrow(_alone, "name long, alone long").groupBy("name").agg(F.sum("alone").alias("alone"))
-    classes = sets.where("n > 0").groupBy("name", "n").agg(F.min("doc_id").alias("least_id"))
-    possible = staged(classes.join(alone, "name", "left").where(F.col("n") - F.coalesce("alone", F.lit(0)) >= _needed(F.col("n"), percent)).select("name", "n", "least_id"), "jaccard-possible")
+    compared = int(total * min(1, 2 * (1 - percent / 100)))
+    texts = docs.select("text").mapInArrow(partial(_packed, size=shingle, percent=percent, parts=compared // COUNTED + 1),
+                                           "part int, hashes binary, owners binary, runs binary, known binary, numbers binary")
+    shared = texts.groupBy("part").applyInArrow(_shared, "name long, shared long, known long").groupBy("name").agg(
+        (F.sum("shared") + F.max("known")).alias("shared"))  # each copy of a text may know the same ones
+    classes = sets.where("n > 0").groupBy("name", "n", "least").agg(F.min("doc_id").alias("least_id"))
+    possible = staged(classes.join(shared, "name").where("shared >= least").select("name", "n", "least_id"), "jaccard-possible")
 
     chosen = docs.select("doc_id", "text").join(possible.select("least_id"), F.col("doc_id").eqNullSafe(F.col("least_id")), "left_semi")
     lists = staged(chosen.select("text").mapInArrow(partial(_lists, size=shingle), "name long, shingles array<long>").dropDuplicates(["name"]).join(possible.select("name", "n"), "name"), "jaccard-lists")

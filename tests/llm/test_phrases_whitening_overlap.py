@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,30 @@ def test_documents_with_the_same_shingles_meet(docs, none, monkeypatch, rows_at_
         assert jaccard.jaccard_components(none).collect() == []
 
 
+def test_documents_at_the_limit_of_overlap(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "COUNTED", 100)  # shingles are compared in many parts
+    chance = random.Random(5)
+    rows = []
+    for n in range(60):
+        words = _prose(100 + n, n + 1, 900).split()
+        cut = round(len(words) * chance.uniform(0.8, 0.95))
+        rows += [(3 * n, " ".join(words)), (3 * n + 1, " ".join(words[:cut])), (3 * n + 2, " ".join([*words, *"abcdefgh"[: n // 8]]))]
+    found = jaccard.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=str) == _components(rows)
+
+
+def test_candidates_do_not_multiply_with_the_parts():
+    texts = [_prose(n, 200, 900) for n in range(30)]
+    batch = pa.RecordBatch.from_arrays([pa.array([*texts, texts[0] + " more"])], ["text"])
+
+    def candidates(parts: int) -> list[tuple]:
+        packed = pa.Table.from_batches(jaccard._packed(iter([batch]), 4, 85, parts))
+        found = [jaccard._shared(packed.slice(k, 1)) for k in range(len(packed))]
+        return sorted(row["name"] for table in found for row in table.to_pylist())
+
+    assert len(candidates(1)) == len(candidates(64)) == 2
+
+
 def test_overlaps_equal_a_dense_product():
     ones = np.random.default_rng(1).random((40, 90)) < np.linspace(0.02, 0.95, 90)
     rows, columns = np.nonzero(ones)
