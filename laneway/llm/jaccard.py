@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneway import tables
@@ -35,6 +35,8 @@ COUNTED = 2_000_000
 ROWS, ENTRIES = 1500, 2_000_000
 #: Columns with fewer entries are multiplied entry by entry, others as a matrix of this many columns.
 SPARSE, COLUMNS = 24, 2048
+#: Bits in a row of marks, as Spark's bitmap functions make them.
+MARKS = 1 << 15
 
 _U = np.uint64
 
@@ -152,6 +154,24 @@ def _needed(n: F.Column, percent: int) -> F.Column:
     return F.ceil(n * percent / F.lit(100))
 
 
+def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids``, and about one in 200 others.
+
+    An id takes 16 bits in a table of marks. That is small enough to send to every task, so that no text is moved.
+    """
+    slots = ids.count() * 16 // MARKS + 1
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")
+    places = [F.pmod(F.xxhash64(F.lit(k), "doc_id"), F.lit(MARKS)) for k in range(3)]
+    marks = ids.select(slot, F.explode(F.array(*places)).alias("place")).groupBy("slot").agg(F.bitmap_construct_agg("place").alias("marks"))
+
+    def has(place: F.Column) -> F.Column:
+        byte = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.getbit(byte, (place % 8).cast("int")) == 1
+
+    found = docs.select("*", slot).join(F.broadcast(marks), "slot")
+    return found.where(has(places[0]) & has(places[1]) & has(places[2])).select(*docs.columns)
+
+
 def _lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text.slices(batch.column(0), PIECE):
@@ -247,12 +267,13 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(partial(_products, percent=percent), "a long, b long")
 
 
-def _links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all rows of each group that share enough; ``rows`` has group, name, n and shingles."""
-    sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("m"), F.sum(F.size("shingles")).alias("entries"))
+def _links(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all rows of each group that share enough; ``rows`` has name, n and shingles, ``groups`` name and group."""
+    members = staged(rows.select("name", F.size("shingles").alias("entries")).join(groups, "name"), "jaccard-members")
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("m"), F.sum("entries").alias("entries"))
     parts = F.greatest(F.ceil(F.col("m") / ROWS), F.ceil(F.col("entries") / ENTRIES))
-    sizes = staged(sizes.where("m > 1").select("group", parts.alias("parts")), "jaccard-groups")
-    rows = staged(rows.join(sizes, "group"), "jaccard-rows")
+    members = staged(members.select("name", "group").join(sizes.where("m > 1").select("group", parts.alias("parts")), "group"), "jaccard-groups")
+    rows = staged(rows.select("name", "n", "shingles").join(members, "name"), "jaccard-rows")  # the only join that may move the lists
 
     def block(seed: int) -> F.Column:
         return F.pmod(F.xxhash64(F.lit(seed), "name"), "parts")
@@ -296,16 +317,17 @@ def jaccard_components(docs: DataFrame, shingle: int = 4, percent: int = 85) ->
     classes = sets.where("n > 0").groupBy("name", "n", "least").agg(F.min("doc_id").alias("least_id"))
     possible = staged(classes.join(shared, "name").where("shared >= least").select("name", "n", "least_id"), "jaccard-possible")
 
-    chosen = docs.select("doc_id", "text").join(possible.select("least_id"), F.col("doc_id").eqNullSafe(F.col("least_id")), "left_semi")
+    chosen = marked(docs.select("doc_id", "text"), possible.select(F.col("least_id").alias("doc_id")))
     lists = staged(chosen.select("text").mapInArrow(partial(_lists, size=shingle), "name long, shingles array<long>").dropDuplicates(["name"]).join(possible.select("name", "n"), "name"), "jaccard-lists")
     ones = lists.select("name", "n", F.explode("shingles").alias("shingle"))
-    common = staged(ones.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "jaccard-common")
-    rarest = ones.join(common, "shingle").groupBy("name", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ones"))
+    # A text has a shingle once, so even the most frequent one has no more rows here than there are texts.
+    common = ones.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("texts > 1")
+    rarest = common.groupBy("name", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ones"))
     spare = F.size("ones") - _needed(F.col("n"), percent).cast("int") + 1
     rows = staged(rarest.where(spare > 0).select("name", "n", F.col("ones.shingle").alias("shingles"), spare.alias("spare")), "jaccard-rarest")
     heads = rows.select("name", F.explode(F.slice("shingles", F.lit(1), F.col("spare"))).alias("shingle"))
     groups = connected_components(heads.join(heads.groupBy("shingle").agg(F.min("name").alias("b")), "shingle").select(F.col("name").alias("a"), "b"))
-    links = _links(rows.join(groups.toDF("name", "group"), "name").select("group", "name", "n", "shingles"), percent)
+    links = _links(rows, groups.toDF("name", "group"), percent)
 
     placed = classes.join(connected_components(links).toDF("name", "root"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     ids = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))

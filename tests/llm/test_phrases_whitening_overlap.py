@@ -153,3 +153,18 @@ def test_texts_without_an_id_do_not_share_spans(spark):
     rows = [(1, pair[0]), (None, pair[0]), (None, pair[1])]
     removed = {r.kept: r.n_removed for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert removed[pair[1]] == 0
+
+
+def test_marked_texts_are_chosen_without_moving_any(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = spark.range(40_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+        ids = texts.where("doc_id is null or doc_id % 8 = 0").select("doc_id")
+        chosen = jaccard.marked(texts, ids)
+        found = {r.doc_id for r in chosen.collect()}
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {None, *range(8, 40_000, 8)} <= found
+    assert len(found) < 5_000 + 40_000 // 100
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
